@@ -46,6 +46,17 @@ def transitions_from_counts(routes: DataFrame, keys: Sequence[str] = ()) -> Data
     )
 
 
+def transitions_from_routes(routes: DataFrame, keys: Sequence[str] = (), count: str = "edges") -> DataFrame:
+    """Links from route counts ``(keys..., src, dst, <count>)``: degree by a window over routes."""
+    k = _k(keys)
+    by_source = Window.partitionBy(*k, "src")
+    return (
+        routes.select(*k, "src", "dst", F.col(count).cast("bigint").alias("edges"))
+        .withColumn("out_degree", F.sum("edges").over(by_source))
+        .withColumn("p", F.col("edges") / F.col("out_degree"))
+    )
+
+
 def adjacency(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per source: ``dsts`` with a repeat per parallel edge, sorted, and ``out_degree``."""
     k = _k(keys)

@@ -246,9 +246,7 @@ def airport_ranks_all_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_ranks_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty taxed steps over the graph left after pruning dead ends (N recounted)."""
     pruned = prune_dead_ends(graph.route_counts(edges(spark, data_dir))).routes
-    links = graph.transitions_from_counts(
-        pruned.withColumn("out_degree", F.sum("edges").over(Window.partitionBy("src")))
-    )
+    links = graph.transitions_from_routes(pruned)
     return pagerank(links=links, max_iter=40, tol=None, trace=False).ranks
 
 

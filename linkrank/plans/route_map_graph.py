@@ -7,7 +7,7 @@ route maps cost one distributed plan per step, not a thousand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph
@@ -111,7 +111,5 @@ def route_map_ranks_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_map_pruned_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route map, forty taxed steps over what survives pruning."""
     kept = _pruned(_routes(spark, data_dir))
-    links = graph.transitions_from_counts(
-        kept.withColumn("out_degree", F.sum("edges").over(Window.partitionBy("network", "src"))), KEY
-    )
+    links = graph.transitions_from_routes(kept, KEY)
     return pagerank(links=links, keys=KEY, max_iter=40, tol=None, trace=False).ranks
