@@ -147,6 +147,21 @@ SELECT step::INTEGER AS step, ranked::BIGINT AS ranked, compared::BIGINT AS comp
 FROM trace WHERE step <= (SELECT s FROM stop)"""
 
 
+def _converged_keyed(edges: str, keys: tuple[str, ...], tol: float, steps: int = 50, **kw) -> str:
+    """Per-graph stop: each key group ends at its own first step without movement."""
+    kc = ", ".join(keys)
+    stack = " UNION ALL ".join(f"SELECT * FROM c{i}" for i in range(1, steps + 1))
+    ranks = " UNION ALL ".join(f"SELECT {i} AS step, {kc}, id, rank FROM r{i}" for i in range(1, steps + 1))
+    on = " AND ".join(f"allr.{k} = stop.{k}" for k in keys)
+    return f"""WITH {edges},
+{rank_steps(steps, keys=keys, tol=tol, **kw)},
+trace AS MATERIALIZED ({stack}),
+stop AS MATERIALIZED (SELECT {kc}, coalesce(min(step) FILTER (WHERE unconverged = 0), {steps}) AS s FROM trace GROUP BY ALL),
+allr AS ({ranks})
+SELECT {", ".join(f"allr.{k}" for k in keys)}, id, rank, stop.s::INTEGER AS iterations
+FROM allr JOIN stop ON {on} AND allr.step = stop.s"""
+
+
 def _pruned_routes(edges_cte: str, rounds: int = 30, keys: tuple[str, ...] = ()) -> str:
     """CTEs ``p0 .. p<rounds>`` of route counts, each round keeping routes whose dst is a src."""
     kc = "".join(f"{k}, " for k in keys)
@@ -246,6 +261,25 @@ SELECT (SELECT count(*) FROM e)::BIGINT AS edges,
 
 PRUNE_DEAD_ENDS = f"WITH {FLIGHT_EDGE_ROWS},\n{_pruned_routes('e')}\nSELECT src, dst, edges::BIGINT AS edges FROM p30"
 
+ADJACENCY_LISTS = f"""WITH {FLIGHT_EDGE_ROWS}
+SELECT src, list_sort(list(dst)) AS dsts, count(*)::BIGINT AS out_degree FROM e GROUP BY src"""
+
+
+def _prune_round_rows(rounds: int = 30) -> str:
+    rows = " UNION ALL ".join(
+        f"SELECT {i} AS round, "
+        f"(SELECT count(*) FROM (SELECT dst FROM p{i - 1} EXCEPT SELECT src FROM p{i - 1})) AS vertices_removed, "
+        f"(SELECT coalesce(sum(edges), 0) FROM p{i - 1}) - (SELECT coalesce(sum(edges), 0) FROM p{i}) AS edges_removed, "
+        f"(SELECT coalesce(sum(edges), 0) FROM p{i}) AS edges_left"
+        for i in range(1, rounds + 1)
+    )
+    return f"""SELECT round::INTEGER AS round, vertices_removed::BIGINT AS vertices_removed,
+       edges_removed::BIGINT AS edges_removed, edges_left::BIGINT AS edges_left
+FROM ({rows}) t WHERE edges_removed > 0"""
+
+
+PRUNE_ROUNDS = f"WITH {FLIGHT_EDGE_ROWS},\n{_pruned_routes('e')}\n{_prune_round_rows()}"
+
 AIRPORT_RANKS_ONE_STEP = _fixed(FLIGHT_EDGE_ROWS, 1)
 AIRPORT_RANKS_FIXED = _fixed(FLIGHT_EDGE_ROWS, 40)
 AIRPORT_RANKS_UNIT = _fixed(FLIGHT_EDGE_ROWS, 10, init="unit", teleport="unit")
@@ -401,6 +435,22 @@ pe AS MATERIALIZED (SELECT network, src, dst FROM (SELECT network, src, dst, unn
 {rank_steps(40, keys=('network',)).replace(' FROM e', ' FROM pe')}
 SELECT network, id, rank FROM r40"""
 
+DROP_EMPTY_LISTS = "SELECT network, src, dsts FROM route_lists WHERE len(dsts) > 0"
+
+ROUTE_MAP_MERGE_ROWS = """
+SELECT network, src, list_sort(list_filter(flatten(list(dsts)), lambda x: x IS NOT NULL)) AS dsts
+FROM route_lists GROUP BY network, src"""
+
+ROUTE_MAP_PRUNE = f"""WITH {ROUTE_ELEMENTS},
+{_pruned_routes('re', keys=('network',))},
+pe AS MATERIALIZED (SELECT network, src, dst FROM (SELECT network, src, dst, unnest(range(edges::BIGINT)) FROM p30))
+SELECT network, src, list_sort(list(dst)) AS dsts FROM pe GROUP BY network, src"""
+
+ROUTE_MAP_RANKS_CONVERGED = _converged_keyed(
+    ROUTE_ELEMENTS.replace("re AS MATERIALIZED", "e AS MATERIALIZED"), ("network",), 0.001,
+    seeds="SELECT DISTINCT network, src AS id FROM route_lists",
+)
+
 # ----------------------------------------------------------------- other graphs
 
 TRADE_EDGES = """e AS MATERIALIZED (
@@ -456,6 +506,8 @@ def statements() -> dict[str, str]:
         "busiest_routes": BUSIEST_ROUTES,
         "hub_concentration": HUB_CONCENTRATION,
         "prune_dead_ends": PRUNE_DEAD_ENDS,
+        "prune_rounds": PRUNE_ROUNDS,
+        "adjacency_lists": ADJACENCY_LISTS,
         "airport_ranks_one_step": AIRPORT_RANKS_ONE_STEP,
         "airport_ranks_fixed": AIRPORT_RANKS_FIXED,
         "airport_ranks_unit": AIRPORT_RANKS_UNIT,
@@ -500,6 +552,10 @@ def statements() -> dict[str, str]:
         "route_map_summary": ROUTE_MAP_SUMMARY,
         "route_map_ranks": ROUTE_MAP_RANKS,
         "route_map_pruned_ranks": ROUTE_MAP_PRUNED_RANKS,
+        "drop_empty_lists": DROP_EMPTY_LISTS,
+        "route_map_merge_rows": ROUTE_MAP_MERGE_ROWS,
+        "route_map_prune": ROUTE_MAP_PRUNE,
+        "route_map_ranks_converged": ROUTE_MAP_RANKS_CONVERGED,
         "trade_nation_ranks": TRADE_NATION_RANKS,
         "basket_part_ranks_converged": BASKET_PART_RANKS_CONVERGED,
         "event_transition_ranks": EVENT_TRANSITION_RANKS,
