@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,17 +25,11 @@ def transitions(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Columns: ``edges`` (parallel edges on the route), ``out_degree`` (all
     edges leaving ``src``) and ``p = edges / out_degree``.  The route count is
     a partial-then-final aggregate, so a hub holding a large share of the
-    edges is collapsed map-side before anything is shuffled; the degree is a
-    window over the (far smaller) route table, which leaves the result
-    clustered by ``src`` -- the layout the rank loop joins on.
+    edges is collapsed map-side before anything is shuffled.
     """
     k = _k(keys)
     routes = edges.groupBy(*k, "src", "dst").agg(F.count(F.lit(1)).alias("edges"))
-    by_source = Window.partitionBy(*k, "src")
-    return (
-        routes.withColumn("out_degree", F.sum("edges").over(by_source))
-        .withColumn("p", F.col("edges") / F.col("out_degree"))
-    )
+    return transitions_from_routes(routes, k)
 
 
 def transitions_from_counts(routes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -47,12 +41,20 @@ def transitions_from_counts(routes: DataFrame, keys: Sequence[str] = ()) -> Data
 
 
 def transitions_from_routes(routes: DataFrame, keys: Sequence[str] = (), count: str = "edges") -> DataFrame:
-    """Links from route counts ``(keys..., src, dst, <count>)``: degree by a window over routes."""
+    """Links from route counts ``(keys..., src, dst, <count>)``.
+
+    The out-degree is an aggregate per source joined back on the source, not
+    a window: a window would put every route of a hub into one task, while
+    the degree table has one row per source, which adaptive execution
+    broadcasts once its measured size allows and otherwise joins with its
+    skew handling.
+    """
     k = _k(keys)
-    by_source = Window.partitionBy(*k, "src")
+    counted = routes.select(*k, "src", "dst", F.col(count).cast("bigint").alias("edges"))
+    degree = counted.groupBy(*k, "src").agg(F.sum("edges").alias("out_degree"))
     return (
-        routes.select(*k, "src", "dst", F.col(count).cast("bigint").alias("edges"))
-        .withColumn("out_degree", F.sum("edges").over(by_source))
+        counted.join(degree, [*k, "src"], "inner")
+        .select(*k, "src", "dst", "edges", "out_degree")
         .withColumn("p", F.col("edges") / F.col("out_degree"))
     )
 

@@ -44,6 +44,7 @@ from linkrank.operators.graph import seeds_from_links, transitions
 from linkrank.workspace import checkpoint_dir
 
 STRATEGIES = ("auto", "broadcast", "partitioned", "shuffle")
+CHECKPOINT_EVERY = 5
 
 
 @dataclass
@@ -145,8 +146,10 @@ def pagerank(
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     jump_v = _jump(damping, jump)
 
+    # The link table is written once: the seed count, the size bound and every
+    # step read it, and a lost executor never re-runs the edge deduplication.
     link_table = links if links is not None else transitions(edges, k)
-    link_table = link_table.select(*k, "src", "dst", "p")
+    link_table = _checkpoint(link_table.select(*k, "src", "dst", "p"))
     seed_table = seeds.select(*k, "id") if seeds is not None else seeds_from_links(link_table, k)
 
     # Seed counts: one scalar for a single graph, a per-graph table otherwise.
@@ -243,7 +246,17 @@ def pagerank(
     converged = False
     active_groups = counts.select(*k) if k else None
     final_step = start_step
+    # Fixed-step runs without a trace need no per-step action: steps are
+    # chained and written every CHECKPOINT_EVERY steps, which bounds both the
+    # plan and the work a lost executor costs.
+    lazy = tol is None and not trace and on_step is None
     for s in range(start_step + 1, max_iter + 1):
+        if lazy:
+            ranks = step(ranks)
+            iterations = s
+            if (s - start_step) % CHECKPOINT_EVERY == 0 or s == max_iter:
+                ranks = _checkpoint(ranks)
+            continue
         new = _checkpoint(step(ranks))
         iterations = s
         if on_step is not None:
