@@ -246,6 +246,7 @@ def pagerank(
     converged = False
     active_groups = counts.select(*k) if k else None
     final_step = start_step
+    remaining = 0
     # Fixed-step runs without a trace need no per-step action: steps are
     # chained and written every CHECKPOINT_EVERY steps, which bounds both the
     # plan and the work a lost executor costs.
@@ -294,15 +295,15 @@ def pagerank(
         done = per_group.where((F.col("unconverged") == 0) | F.lit(last)).select(
             *k, (F.col("unconverged") == 0).alias("converged")
         )
-        frozen.append(_checkpoint(
-            new.join(done, k, "inner").withColumn("iterations", F.lit(s))
-        ))
-        active_groups = _checkpoint(per_group.where(F.col("unconverged") > 0).select(*k))
-        if last or active_groups.count() == 0:
-            final_step = s
-            break
-        ranks = _checkpoint(new.join(active_groups, k, "left_semi"))
+        # Both inputs are already written, so the frozen part, the groups still
+        # moving and their ranks stay plain plans over checkpointed tables.
+        frozen.append(new.join(done, k, "inner").withColumn("iterations", F.lit(s)))
+        active_groups = per_group.where(F.col("unconverged") > 0).select(*k)
+        remaining = active_groups.count()
         final_step = s
+        if last or remaining == 0:
+            break
+        ranks = new.join(active_groups, k, "left_semi")
 
     laid.unpersist()
     if k and tol is not None:
@@ -311,8 +312,7 @@ def pagerank(
             out = out.unionByName(part)
         result = out.select(*k, "id", "rank", F.col("iterations").cast("int"), "converged")
         trace_df = _union(trace_parts, spark, k)
-        all_converged = result.where(~F.col("converged")).limit(1).count() == 0
-        return RankRun(result, trace_df, final_step, all_converged, chosen, None, None)
+        return RankRun(result, trace_df, final_step, remaining == 0, chosen, None, None)
     if k:
         trace_df = _union(trace_parts, spark, k) if trace_parts else None
         return RankRun(ranks.select(*k, "id", "rank"), trace_df, iterations, False, chosen, None, None)

@@ -31,12 +31,17 @@ def latest_deliveries(flights: DataFrame, columns: Sequence[str] | None = None)
     scan then reads only those columns.
     """
     keep = [c for c in (columns or flights.columns) if c not in ("flight_id", "ingested_at")]
-    latest = F.max_by(F.struct(F.col("ingested_at"), *[F.col(c) for c in keep]), F.col("ingested_at"))
+    # One max_by per column: rows tied on (flight_id, ingested_at) are copies,
+    # so every column comes from the same delivery, and with fixed-width
+    # columns (ids, dates) the aggregate stays a hash aggregate.
     return (
         flights.select("flight_id", "ingested_at", *keep)
         .groupBy("flight_id")
-        .agg(latest.alias("v"))
-        .select("flight_id", *[F.col(f"v.{c}").alias(c) for c in ["ingested_at", *keep]])
+        .agg(
+            F.max("ingested_at").alias("ingested_at"),
+            *[F.max_by(F.col(c), F.col("ingested_at")).alias(c) for c in keep],
+        )
+        .select("flight_id", "ingested_at", *keep)
     )
 
 
