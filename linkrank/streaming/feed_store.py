@@ -2,9 +2,13 @@
 
 The store keeps, under one root folder:
 
-* ``current/``        -- one row per flight, its latest delivery; partitioned by
-                         ``bucket = pmod(xxhash64(flight_id), buckets)``, so a
-                         batch rewrites only the buckets it touches.
+* ``current/``        -- the latest delivery of each flight, partitioned by the
+                         month of ``fl_date``.  Deliveries arrive close to their
+                         flight day, so a batch rewrites only the few months it
+                         touches, not the whole table.  Should a correction ever
+                         move a flight to another month, its old row can stay
+                         behind in the old month; readers keep the latest
+                         version per flight, so it never shows.
 * ``changes/batch=N`` -- per batch, the flights whose latest version changed,
                          with the old and new edge and month.
 * ``routes/v=N``      -- flights per ``(month, src, dst)`` after batch ``N``:
@@ -47,10 +51,9 @@ class BatchResult:
 class FlightFeedStore:
     """Current flights and route counts, maintained from delivery batches."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
         checkpoint_dir(spark)
 
     # ------------------------------------------------------------------ paths
@@ -68,14 +71,15 @@ class FlightFeedStore:
         return f"{self.root}/_committed/{n}"
 
     # ---------------------------------------------------------------- readers
-    def _bucket(self, col: str = "flight_id"):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
+    @staticmethod
+    def _month():
+        return F.trunc(F.col("fl_date"), "month")
 
     def current(self) -> DataFrame:
         """One row per flight: its latest delivery, all columns."""
         if not self._has_current():
             return self.spark.createDataFrame([], self._flight_schema())
-        return self.spark.read.parquet(self.current_path).select(*FLIGHT_COLUMNS)
+        return self._latest(self.spark.read.parquet(self.current_path))
 
     def _has_current(self) -> bool:
         return storage.exists(self.spark, f"{self.root}/_current_ready")
@@ -127,17 +131,27 @@ class FlightFeedStore:
     def _latest(self, deliveries: DataFrame) -> DataFrame:
         return latest_deliveries(deliveries.select(*FLIGHT_COLUMNS), FLIGHT_COLUMNS).select(*FLIGHT_COLUMNS)
 
-    def _touched(self, batch: DataFrame) -> tuple[DataFrame, list[int]]:
-        buckets = [r[0] for r in batch.select(self._bucket().alias("b")).distinct().collect()]
+    def _touched(self, batch: DataFrame) -> DataFrame:
+        """Stored latest versions of the months the batch touches.
+
+        Those are the months of the batch's rows and the months already
+        holding one of its flights.  Finding the latter reads only the
+        ``flight_id`` column of the stored table (the month is its folder);
+        the batch's ids are the small side of that semi join.  The result is
+        read with partition pruning.
+        """
+        months = {r[0] for r in batch.select(self._month().alias("m")).distinct().collect()}
         if not self._has_current():
-            return self.spark.createDataFrame([], self._flight_schema()), buckets
-        cur = self.spark.read.parquet(self.current_path).where(F.col("bucket").isin(buckets))
-        return cur.select(*FLIGHT_COLUMNS), buckets
+            return self.spark.createDataFrame([], self._flight_schema())
+        stored = self.spark.read.parquet(self.current_path)
+        held = stored.select("flight_id", "month").join(batch.select("flight_id"), "flight_id", "left_semi")
+        months |= {r[0] for r in held.select("month").distinct().collect()}
+        return self._latest(stored.where(F.col("month").isin(sorted(months))))
 
     def _changes(self, deliveries: DataFrame) -> DataFrame:
         """Flights whose latest version this batch replaces (or adds)."""
         new = self._latest(deliveries)
-        cur, _ = self._touched(new)
+        cur = self._touched(new)
         old = cur.select(
             "flight_id", F.col("ingested_at").alias("old_at"),
             F.col("origin_airport_id").alias("old_src"), F.col("dest_airport_id").alias("old_dst"),
@@ -153,13 +167,14 @@ class FlightFeedStore:
 
     def _merge_current(self, deliveries: DataFrame) -> None:
         new = self._latest(deliveries)
-        cur, buckets = self._touched(new)
-        merged = self._latest(cur.unionByName(new)).withColumn("bucket", self._bucket())
+        cur = self._touched(new)
+        merged = self._latest(cur.unionByName(new)).withColumn("month", self._month())
+        # written before the overwrite, since the merge reads the folders it replaces
         merged = merged.checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            .partitionBy("month")
             .parquet(self.current_path)
         )
         storage.touch(self.spark, f"{self.root}/_current_ready")
