@@ -17,10 +17,12 @@ def trade_nation_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     The edge table has few vertices and very many parallel edges, which the
     link table collapses before the loop.
     """
-    t = lambda name: read_table(spark, data_dir, name)
-    e = og.trade_edges(t("lineitem"), t("orders"), t("customer"), t("supplier"))
+    lineitem, orders, customer, supplier, nation = (
+        read_table(spark, data_dir, name) for name in ("lineitem", "orders", "customer", "supplier", "nation")
+    )
+    e = og.trade_edges(lineitem, orders, customer, supplier)
     ranks = pagerank(e, max_iter=10, tol=None, trace=False).ranks
-    nations = t("nation").select(F.col("n_nationkey").alias("id"), F.col("n_name").alias("name"))
+    nations = nation.select(F.col("n_nationkey").alias("id"), F.col("n_name").alias("name"))
     return ranks.join(nations, "id", "left").select(F.col("id").cast("int").alias("id"), "rank", "name")
 
 
