@@ -8,9 +8,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.sequence import successor_pairs
+
 
 def trade_edges(lineitem: DataFrame, orders: DataFrame, customer: DataFrame, supplier: DataFrame) -> DataFrame:
     """``s_nationkey -> c_nationkey`` per matched line item; repeats count.
@@ -35,29 +37,23 @@ def trade_edges(lineitem: DataFrame, orders: DataFrame, customer: DataFrame, sup
 def basket_edges(lineitem: DataFrame) -> DataFrame:
     """Each line's part to the next line's part within its order.
 
-    Lines are ordered by line number (nulls last) then part key.  The window
-    shuffles by order key, which spreads evenly: an order has few lines.
+    Lines are ordered by line number (nulls last) then part key.  The pairs
+    come from :func:`successor_pairs`, so an order with a very large share of
+    the lines is split over many tasks.
     """
-    w = Window.partitionBy("l_orderkey").orderBy(F.col("l_linenumber").asc_nulls_last(), F.col("l_partkey"))
-    return (
-        lineitem.where(F.col("l_partkey").isNotNull())
-        .select("l_orderkey", "l_linenumber", "l_partkey")
-        .select(F.col("l_partkey").alias("src"), F.lead("l_partkey").over(w).alias("dst"))
-        .where(F.col("dst").isNotNull())
+    return successor_pairs(
+        lineitem.where(F.col("l_partkey").isNotNull()),
+        "l_orderkey", ["l_linenumber"], "l_partkey", nulls_last=["l_linenumber"],
     )
 
 
 def click_edges(events: DataFrame) -> DataFrame:
     """Each event type to the user's next one, ordered by ts, event_id, type.
 
-    The window partitions by user.  A single very active user would make one
-    large window partition; Spark's window operator spills it to disk rather
-    than holding it in memory.
+    The pairs come from :func:`successor_pairs`, so one very active user is
+    split over many tasks instead of filling one window partition.
     """
-    w = Window.partitionBy("user_id").orderBy("ts", "event_id", "event_type")
-    return (
-        events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("event_type").isNotNull())
-        .select("user_id", "ts", "event_id", "event_type")
-        .select(F.col("event_type").alias("src"), F.lead("event_type").over(w).alias("dst"))
-        .where(F.col("dst").isNotNull())
+    return successor_pairs(
+        events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("event_type").isNotNull()),
+        "user_id", ["ts", "event_id"], "event_type",
     )
