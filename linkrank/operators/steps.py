@@ -31,15 +31,6 @@ def init_unit(seeds: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return seeds.select(*keys, "id", F.lit(1.0).alias("rank"))
 
 
-def init_uniform_per_key(seeds: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every seed at ``1/N`` with ``N`` counted per key (a window over seeds)."""
-    from pyspark.sql import Window
-
-    k = list(keys)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*k)) if k else F.count(F.lit(1)).over(Window.partitionBy())
-    return seeds.select(*k, "id", (F.lit(1.0) / n).alias("rank"))
-
-
 def attach_ranks(links: DataFrame, ranks: DataFrame, keys: Sequence[str] = (), how: str | None = None) -> DataFrame:
     """Inner join of links to the rank of their source; unranked sources drop.
 
