@@ -7,7 +7,8 @@ micro-batch classifies its lines like the batch parser does, and writes:
 
 * ``edges/batch=N``      -- valid lines as ``file, line_no, src, dst``
 * ``quarantine/batch=N`` -- invalid lines with their reason
-* ``loaded/batch=N``     -- the files the batch loaded
+* ``loaded/batch=N``     -- the files the batch loaded, written last: it
+                            marks the batch as complete
 
 The stream's checkpoint records consumed input files, so a restart resumes
 with the files not yet loaded.  Files already listed under ``loaded`` are
@@ -80,11 +81,17 @@ class EdgeIngest:
         classified.unpersist()
 
     def edges(self) -> DataFrame:
-        """The stored edge table."""
-        if not storage.exists(self.spark, f"{self.root}/edges"):
+        """The stored edge table: the batches whose file registry was written.
+
+        The registry is written last, so a batch stopped half-way is left out
+        here until it is replayed, and a rerun that loads its files again
+        cannot double them.
+        """
+        tags = sorted(self._finished())
+        if not tags:
             return self.spark.createDataFrame([], "file string, line_no bigint, src int, dst int")
-        return self.spark.read.option("basePath", f"{self.root}/edges").parquet(
-            f"{self.root}/edges/batch=*").select("file", "line_no", "src", "dst")
+        return self.spark.read.parquet(*[f"{self.root}/edges/{t}" for t in tags]).select(
+            "file", "line_no", "src", "dst")
 
 
 def run_ingest(stream: DataFrame, ingest: EdgeIngest, checkpoint: str):

@@ -72,3 +72,33 @@ def test_flight_moved_to_another_month_is_read_once(spark, scratch_dir):
     rows = store.current().collect()
     assert [(r["flight_id"], r["fl_date"]) for r in rows] == [(7, D2)]
     assert _routes(store) == {(10, 20): 1}
+
+
+def test_ingest_skips_loaded_files_and_half_written_batches(spark, scratch_dir):
+    from linkrank.streaming.file_ingest import EdgeIngest
+
+    # made-up CSV lines: a header, two flights, a blank and a malformed line
+    lines = spark.createDataFrame(
+        [
+            ("2030-01/a.csv", 0, "d,c,n,o,t"),
+            ("2030-01/a.csv", 1, "2030-01-01,XX,1, 10 ,020,A,B"),
+            ("2030-01/a.csv", 2, "2030-01-01,XX,1,NA,20,A,B"),
+            ("2030-01/b.csv", 0, "d,c,n,o,t"),
+            ("2030-01/b.csv", 1, "2030-01-02,XX,2,30,40,A,B"),
+            ("2030-01/b.csv", 2, "  "),
+        ],
+        "file string, line_no bigint, line string",
+    )
+    root = os.path.join(scratch_dir, "ingest")
+    ingest = EdgeIngest(spark, root)
+    ingest.apply(lines.where("file = '2030-01/a.csv'"), 0, "first-")
+    # a batch stopped after writing its edges, before its file registry
+    spark.createDataFrame([("2030-01/b.csv", 1, 30, 40)], "file string, line_no bigint, src int, dst int") \
+        .write.parquet(os.path.join(root, "edges", "batch=first-00000001"))
+    # a rerun under a fresh checkpoint sees every file again
+    ingest.apply(lines, 0, "rerun-")
+    ingest.apply(lines, 1, "rerun-")
+    got = sorted(tuple(r) for r in ingest.edges().collect())
+    assert got == [("2030-01/a.csv", 1, 10, 20), ("2030-01/b.csv", 1, 30, 40)]
+    loaded = sorted(r["file"] for r in ingest.loaded_files().collect())
+    assert loaded == ["2030-01/a.csv", "2030-01/b.csv"]
