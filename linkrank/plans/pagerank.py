@@ -227,9 +227,7 @@ def pagerank(
         t = F.col("tele") if k else F.lit(tele_v)
         return summed.select(*k, "id", (t + F.lit(float(damping)) * F.col("s")).alias("rank"))
 
-    def stats(new: DataFrame, old: DataFrame) -> DataFrame:
-        o = old.select(*k, "id", F.col("rank").alias("old"))
-        cmp = new.join(o, [*k, "id"], "left")
+    def summarise(cmp: DataFrame) -> DataFrame:
         moved = (F.abs(F.col("rank") - F.col("old")) > F.lit(float(tol))) if tol is not None else F.lit(False)
         return cmp.groupBy(*k).agg(
             F.count(F.lit(1)).alias("ranked"),
@@ -238,6 +236,9 @@ def pagerank(
             F.sum("rank").alias("rank_sum"),
         )
 
+    def stats(new: DataFrame, old: DataFrame) -> DataFrame:
+        return summarise(new.join(old.select(*k, "id", F.col("rank").alias("old")), [*k, "id"], "left"))
+
     ranks = start
     trace_rows: list[tuple] = []
     trace_parts: list[DataFrame] = []
@@ -258,23 +259,32 @@ def pagerank(
             if (s - start_step) % CHECKPOINT_EVERY == 0 or s == max_iter:
                 ranks = _checkpoint(ranks)
             continue
+        if not k and (tol is not None or trace):
+            # The previous rank rides along in the written step, so the stop
+            # test is one aggregate over that table, with no join of its own.
+            cmp = _checkpoint(
+                step(ranks).join(ranks.select("id", F.col("rank").alias("old")), "id", "left")
+            )
+            new = cmp.select("id", "rank")
+            iterations = s
+            if on_step is not None:
+                on_step(s, new)
+            row = summarise(cmp).first()
+            ranked, compared, unconverged, rank_sum = (
+                (row["ranked"], row["compared"], row["unconverged"], row["rank_sum"]) if row else (0, 0, 0, None)
+            )
+            trace_rows.append((s, int(ranked), int(compared), int(unconverged), rank_sum))
+            ranks = new
+            if tol is not None and unconverged == 0:
+                converged = True
+                break
+            continue
         new = _checkpoint(step(ranks))
         iterations = s
         if on_step is not None:
             on_step(s, new)
         if not k:
-            if tol is not None or trace:
-                row = stats(new, ranks).first()
-                ranked, compared, unconverged, rank_sum = (
-                    (row["ranked"], row["compared"], row["unconverged"], row["rank_sum"]) if row else (0, 0, 0, None)
-                )
-                trace_rows.append((s, int(ranked), int(compared), int(unconverged), rank_sum))
-                ranks = new
-                if tol is not None and unconverged == 0:
-                    converged = True
-                    break
-            else:
-                ranks = new
+            ranks = new
             continue
         # Several graphs: per-graph stop test, finished graphs are frozen.
         if tol is None and not trace:
