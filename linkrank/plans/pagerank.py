@@ -236,9 +236,6 @@ def pagerank(
             F.sum("rank").alias("rank_sum"),
         )
 
-    def stats(new: DataFrame, old: DataFrame) -> DataFrame:
-        return summarise(new.join(old.select(*k, "id", F.col("rank").alias("old")), [*k, "id"], "left"))
-
     ranks = start
     trace_rows: list[tuple] = []
     trace_parts: list[DataFrame] = []
@@ -279,19 +276,24 @@ def pagerank(
                 converged = True
                 break
             continue
-        new = _checkpoint(step(ranks))
+        if not k or (tol is None and not trace):
+            new = _checkpoint(step(ranks))
+            iterations = s
+            if on_step is not None:
+                on_step(s, new)
+            ranks = new
+            continue
+        # Several graphs: per-graph stop test, finished graphs are frozen.  As
+        # for one graph, the previous rank is carried in the written step.
+        cmp = _checkpoint(
+            step(ranks).join(ranks.select(*k, "id", F.col("rank").alias("old")), [*k, "id"], "left")
+        )
+        new = cmp.select(*k, "id", "rank")
         iterations = s
         if on_step is not None:
             on_step(s, new)
-        if not k:
-            ranks = new
-            continue
-        # Several graphs: per-graph stop test, finished graphs are frozen.
-        if tol is None and not trace:
-            ranks = new
-            continue
         per_group = _checkpoint(
-            active_groups.join(stats(new, ranks), k, "left").select(
+            active_groups.join(summarise(cmp), k, "left").select(
                 *k, F.lit(s).alias("step"),
                 *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("ranked", "compared", "unconverged")],
                 F.col("rank_sum"),
