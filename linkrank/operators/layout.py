@@ -1,7 +1,7 @@
 """Placement of link tables over partitions, and reports on it.
 
-The original jobs spread links with a hash partitioner whose placement is
-the integer key modulo the partition count.  ``partition_by_key`` reproduces
+A classic RDD hash partitioner places an integer key at the key modulo the
+partition count.  ``partition_by_key`` reproduces
 that placement with ``repartitionById``; ``placement`` and ``summary`` report
 on it without moving any data, from the key alone.
 """

@@ -24,7 +24,7 @@ Scale decisions, made once per run:
 per route map).  All of them advance together in one plan per step; with a
 tolerance each graph stops on its own and is frozen at its last step.
 
-Semantics follow the original notebooks: a vertex that receives nothing
+Semantics, kept on purpose: a vertex that receives nothing
 drops out, mass reaching a dead end is lost, the stop test is absolute, per
 vertex, strict and covers only vertices ranked both before and after the
 step, at least one step runs and the newer vector is returned.
@@ -116,7 +116,7 @@ def pagerank(
 ) -> RankRun:
     """Rank the vertices of ``edges`` (``keys..., src, dst``) or of a link table.
 
-    Parameters (defaults follow the original convergence notebook):
+    Parameters (defaults: damping 0.85, tolerance 0.001, at most 50 steps):
 
     * ``links`` -- a prebuilt table from :func:`transitions` instead of edges.
     * ``seeds`` -- ``(keys..., id)`` start vertices; N is their count per

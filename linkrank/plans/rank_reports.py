@@ -1,8 +1,8 @@
 """Human-readable rank reports: one line per airport.
 
-Lines read ``<id> has rank:  <rank> .`` (two spaces after the colon), as the
-original jobs printed them; here they are written as a text folder instead
-of being printed by the Spark driver.
+Lines read ``<id> has rank:  <rank> .`` (two spaces after the colon), the
+established report format.  They are written as a text folder instead of
+being printed by the Spark driver.
 """
 
 from __future__ import annotations

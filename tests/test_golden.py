@@ -1,4 +1,4 @@
-"""Rank vectors of textbook graphs, recorded by the original notebooks.
+"""Known rank vectors of small textbook graphs.
 
 Each case fixes the start, teleport, damping and step count that reproduce
 the recorded vector; the tolerance is 1e-12.
