@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, functions as F
 def repeated_by_document(places: DataFrame) -> DataFrame:
     """Rows (hash, key), one per place, to (key, hashes): the hashes seen at least twice.
 
-    The count is summed before the shuffle, and only a join Spark can split
-    follows, so one passage shared by a third of all documents stays spread
-    out.  A document's list is no longer than the document.
+    The count is summed before the shuffle.  Its result is dealt out anew, so
+    that the join has a plain shuffle on either side and Spark can split a
+    passage shared by a third of all documents over many tasks.  A document's
+    list is no longer than the document.
     """
-    twice = places.groupBy("hash").count().filter("count > 1").select("hash")
+    twice = places.groupBy("hash").count().filter("count > 1").select("hash").hint("rebalance")
     return places.join(twice, "hash", "left_semi").groupBy("key").agg(F.collect_set("hash").alias("hashes"))
 
 
