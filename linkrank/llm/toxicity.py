@@ -38,6 +38,8 @@ LONGEST_WORD = 24
 EVIDENCE = 12.0
 #: Most entries of a lexicon, strongest evidence first.
 ENTRIES = 2000
+#: Labelled documents to learn from at most, picked by a hash of their ids.
+LABELLED = 30_000
 
 _ALIKE = [(k.encode(), v.encode()) for k, v in LOOK_ALIKES.items()]
 _PLAIN = bytes(ord(STAND_INS.get(c, c.lower() if c.isalnum() or i > 127 else " ")) if i < 128 else i for i, c in enumerate(map(chr, range(256))))
@@ -159,7 +161,8 @@ def held_out(id_col: str = "doc_id"):
 
 def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts with toxicity labels that the lexicon may learn from."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~held_out())
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~held_out() & F.col("toxic").isNotNull())
+    labels = labels.orderBy(F.xxhash64("doc_id")).limit(LABELLED)
     return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
 
 
