@@ -33,11 +33,15 @@ class Chunk(NamedTuple):
 
 
 class Words(NamedTuple):
-    """Words of a chunk in order; ``text`` and ``place`` say which text and which word of it."""
+    """Words of a chunk in order; ``text`` and ``place`` say which text and which word of it.
+
+    ``ending`` holds the last two bytes, as one number.
+    """
 
     text: np.ndarray
     place: np.ndarray
     hash: np.ndarray
+    ending: np.ndarray
 
 
 def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
@@ -105,7 +109,7 @@ def words(chunk: Chunk, lower: bool = False) -> Words:
     data, bounds = chunk.data, chunk.bounds
     if not len(data):
         none = np.zeros(0, np.int64)
-        return Words(none, none, np.zeros(0, np.uint64))
+        return Words(none, none, np.zeros(0, np.uint64), none)
     data = _LOWER[data] if lower else data
     inside = _WORD_BYTE[data]
     edge = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
@@ -118,7 +122,8 @@ def words(chunk: Chunk, lower: bool = False) -> Words:
     text = np.searchsorted(bounds, start, "right") - 1
     first = np.searchsorted(text, np.arange(len(bounds) - 1))
     hashes = span_hashes(prefix_hashes(data.astype(np.uint64) + np.uint64(1)), start, end)
-    return Words(text, np.arange(len(text)) - first[text], hashes)
+    ending = data[end - 1] + 256 * np.where(end - start > 1, data[end - 2], 0).astype(np.int64)
+    return Words(text, np.arange(len(text)) - first[text], hashes, ending)
 
 
 def signed(h: np.ndarray) -> pa.Array:
