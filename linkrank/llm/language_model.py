@@ -128,7 +128,7 @@ def train(cells: np.ndarray) -> np.ndarray:
             weights[k] += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     score = scores()[1].astype(np.float64)
     score -= score.max(axis=1, keepdims=True)
-    return (score - np.log(np.exp(score).sum(axis=1, keepdims=True))).reshape(CLASSES, CLASSES, CLASSES)
+    return (score - np.log(np.exp(score).sum(axis=1, keepdims=True))).reshape(CLASSES, CLASSES, CLASSES).astype(np.float32)
 
 
 def score_tokens(model: Model, common: np.ndarray, counts: np.ndarray):
@@ -172,7 +172,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     train_tokens = sum(r["n"] for r in sums) + ends
     distinct = sum(r["distinct"] for r in sums) + (ends > 0)
 
-    common = counted.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    common = counted.orderBy(F.desc("n"), "word").limit(COMMON).toArrow().to_pandas()
     top = common.head(FREQUENT)
     mass = np.ones(CLASSES)
     for r in sums:
@@ -182,8 +182,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     order = np.argsort(words)
     words, own = words[order], 1 + order
     cells = np.zeros(CLASSES**3, np.int64)
-    seen = texts.mapInArrow(class_counts(words, own), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    cells[seen["cell"].to_numpy(np.int64)] = seen["n"].to_numpy(np.int64)
+    seen = texts.mapInArrow(class_counts(words, own), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells[seen["cell"].to_numpy()] = seen["n"].to_numpy()
     model = Model(words, own, train(cells), mass)
 
     hashes = common["word"].to_numpy(np.int64).view(np.uint64)

@@ -45,7 +45,7 @@ def test_probabilities_sum_to_one(spark):
     score = {r["id"]: r["score"] for r in got}
     assert len(got) == len(rows) + len(asked) and all(s <= 0 for s in score.values())
     assert score[1001] > max(score[1002], score[1006], score[3000])
-    assert np.allclose(np.exp(lm.train(np.zeros(lm.CLASSES**3, np.int64))).sum(axis=2), 1)
+    assert np.allclose(np.exp(lm.train(np.zeros(lm.CLASSES**3, np.int64))).sum(axis=2), 1, atol=1e-4)
 
 
 def test_nothing_to_learn_from(spark):
