@@ -140,10 +140,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str
     docs = keyed(docs, id_col, text_col)
     texts = docs.select("key", "text")
     anchors = run.keep(texts.mapInArrow(anchor_places(window), PLACES))
-    anchored = run.keep(repeated_by_document(anchors))
+    anchored = run.keep(repeated_by_document(anchors), instead_of=(anchors,))
     near = texts.join(anchored, "key").select("key", "text", "hashes")
-    windows = run.keep(near.mapInArrow(window_places(window), PLACES))
-    repeated = run.keep(repeated_by_document(windows))
+    windows = run.keep(near.mapInArrow(window_places(window), PLACES), instead_of=(anchored,))
+    repeated = run.keep(repeated_by_document(windows), instead_of=(windows,))
     told = docs.join(repeated, "key", "left").select("row", "text", "hashes")
     schema = T.StructType([told.schema["row"], *T.StructType.fromDDL("n_words long, n_removed long, kept string").fields])
     return told.mapInArrow(without_repeats(window), schema)

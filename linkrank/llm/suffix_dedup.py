@@ -211,24 +211,28 @@ def remove_earlier_strings(docs: DataFrame, width: int = WIDTH, id_col: str = "d
     docs = keyed(docs, id_col, text_col)
     texts = docs.select("key", F.col(f"row.`{id_col}`").cast("long").alias("id"), "text")
     anchors = run.keep(texts.select("key", "text").mapInArrow(anchor_places(width), "hash long, key long"))
-    anchored = run.keep(repeated_by_document(anchors))
+    anchored = run.keep(repeated_by_document(anchors), instead_of=(anchors,))
 
     near = texts.join(anchored, "key").select("key", "id", "text", "hashes")
-    found = run.keep(near.mapInArrow(segment_places(width), "anchor long, segment long, id long, key long, start long, size long"))
+    found = run.keep(near.mapInArrow(segment_places(width), "anchor long, segment long, id long, key long, start long, size long"), instead_of=(anchored,))
     place = F.struct(F.col("id").isNull().alias("last"), "id", "key", "start")
     firsts = run.keep(found.groupBy("anchor", "segment").agg(F.min(place).alias("first"), F.max("size").alias("size")))
     later = found.join(firsts.select("anchor", "segment", "first"), ["anchor", "segment"]).filter(~place.eqNullSafe(F.col("first")))
+    later = run.keep(later.select("key", F.struct("start", "size").alias("span")), instead_of=(found,))
     varied = firsts.groupBy("anchor").count().filter("count > 1").select("anchor").hint("rebalance")
     varied = firsts.join(varied, "anchor", "left_semi").select("first.key", F.struct("first.start", "size").alias("span"))
 
     unsettled = texts.join(varied.groupBy("key").agg(F.collect_set("span").alias("spans")), "key").select("key", "id", "text", "spans")
-    strings = run.keep(unsettled.mapInArrow(string_places(width), "string long, id long, key long, start long, repeated boolean"))
-    earliest = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").select("string", "first").hint("rebalance")
-    again = strings.join(earliest, "string").filter(~place.eqNullSafe(F.col("first")))
-
+    strings = run.keep(unsettled.mapInArrow(string_places(width), "string long, id long, key long, start long, repeated boolean"), instead_of=(firsts,))
     one = F.struct("start", F.lit(1).cast("long").alias("size")).alias("span")
-    spans = later.select("key", F.struct("start", "size").alias("span")).union(again.select("key", one)).union(strings.filter("repeated").select("key", one))
-    spans = run.keep(spans.groupBy("key").agg(F.collect_set("span").alias("spans")))
+    near_by = strings.filter("repeated").select("key", one)
+    twice = run.keep(strings.groupBy("string").count().filter("count > 1").select("string"))
+    shared = run.keep(strings.join(twice, "string", "left_semi").drop("repeated"), instead_of=(twice,))
+    earliest = shared.groupBy("string").agg(F.min(place).alias("first")).hint("rebalance")
+    again = shared.join(earliest, "string").filter(~place.eqNullSafe(F.col("first"))).select("key", one)
+
+    spans = later.union(again).union(near_by).groupBy("key").agg(F.collect_set("span").alias("spans"))
+    spans = run.keep(spans, instead_of=(later, strings, shared))
     told = docs.join(spans, "key", "left").select("row", "text", "spans")
     schema = T.StructType([told.schema["row"], *T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary").fields])
     return told.mapInArrow(without_spans(width), schema)
