@@ -69,22 +69,25 @@ def notice_table(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
     return table.select("license", "template", F.posexplode(values).alias("band", "least"))
 
 
-def retrieved(pairs: Column, wanted: dict[int, list[int]], reach: int) -> Column:
-    """Windows whose band value is that of a notice: structs (band, least, around)."""
+def retrieved(pairs: Column, known: Column, wanted: Column, reach: int) -> Column:
+    """Windows whose band value is that of a notice: structs (band, least, around).
 
-    def of_band(p: Column, band: int) -> Column:
-        windows = _let(
-            least(p, band),
-            lambda turned: F.transform(
-                F.sequence(F.lit(1), F.size(turned), F.lit(STEP)), lambda s: F.struct(s.alias("start"), F.array_min(F.slice(turned, s, WINDOW)).alias("least"))
-            ),
-        )
-        known = F.array(*map(F.lit, wanted[band]))
-        hits = F.filter(windows, lambda w: F.array_contains(known, w["least"]))
-        first = lambda w: F.greatest(w["start"] - reach, F.lit(1))
-        return F.transform(hits, lambda w: F.struct(F.lit(band).alias("band"), w["least"].alias("least"), F.slice(p, first(w), 2 * reach + WINDOW).alias("around")))
+    A window can only have the value of a notice if it holds one of its pairs,
+    so band values are worked out for windows that touch a ``known`` pair.
+    """
+
+    def hits(p: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(p), F.lit(STEP)), lambda s: F.arrays_overlap(F.slice(p, s, WINDOW), known))
+
+        def of_window(s: Column) -> Column:
+            first = F.greatest(s - reach, F.lit(1))
+            values = F.array(*(F.struct(F.lit(b).alias("band"), F.array_min(least(F.slice(p, s, WINDOW), b)).alias("least")) for b in range(BANDS)))
+            found = F.filter(values, lambda v: F.array_contains(wanted, v["least"]))
+            return F.transform(found, lambda v: F.struct(v["band"].alias("band"), v["least"].alias("least"), F.slice(p, first, 2 * reach + WINDOW).alias("around")))
+
+        return F.flatten(F.transform(starts, of_window))
 
-    return _let(pairs, lambda p: F.flatten(F.array(*(of_band(p, b) for b in range(BANDS)))))
+    return _let(pairs, hits)
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -96,12 +99,14 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: st
     names.
     """
     table = notice_table(docs.sparkSession, notices)
-    known = table.select("band", "least", F.size("template").alias("size")).collect()
-    wanted = {b: sorted({r["least"] for r in known if r["band"] == b}) for b in range(BANDS)}
+    entries = table.collect()
+    known = F.array(*map(F.lit, sorted({p for r in entries for p in r["template"]})))
+    wanted = F.array(*map(F.lit, sorted({r["least"] for r in entries})))
+    reach = max(len(r["template"]) for r in entries)
 
     docs = keyed(docs, id_col, text_col)
     texts = docs.select("key", word_pairs(F.col("text")).alias("pairs")).filter("size(pairs) > 0")
-    hits = texts.select("key", F.explode(retrieved(F.col("pairs"), wanted, max(r["size"] for r in known))).alias("hit")).select("key", "hit.*")
+    hits = texts.select("key", F.explode(retrieved(F.col("pairs"), known, wanted, reach)).alias("hit")).select("key", "hit.*")
     inside = F.size(F.array_except("template", "around")) == 0
     found = hits.join(table, ["band", "least"]).filter(inside).groupBy("key").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
     none = F.expr("CAST(array() AS array<string>)")
