@@ -1,17 +1,13 @@
 """Successor pairs: each row with the next row of its group, in a given order.
 
-A window partitioned by group puts every row of a group into one task.  That
-is the cheapest plan while groups are small, so the largest group is counted
-first (one aggregate with a map-side combine) and the window is used when it
-holds at most ``max_group_rows`` rows.  A single group (a very active user,
-a huge order) may instead hold a large share of all rows.  Then the rows are
-sorted globally by ``(group, order..., value)``.  Range partitioning splits a hot group over many partitions along
-its order columns.  Within a partition, a window over ``(partition, group)``
-finds each row's successor.  The last row of a partition takes the first row
-of the next non-empty partition when that row is in the same group.  The
-sorted table is checkpointed, so every read sees the same partitions.  The
-table of first rows has one row per partition, a bound that does not grow
-with any group, and is broadcast.
+The rows are sorted globally by ``(group, order..., value)``.  Range
+partitioning splits a hot group (a very active user, a huge order) over many
+partitions along its order columns.  Within a partition, a window over
+``(partition, group)`` finds each row's successor.  The last row of a
+partition takes the first row of the next non-empty partition when that row is
+in the same group.  The sorted table is checkpointed, so every read sees the
+same partitions.  The table of first rows has one row per partition, a bound
+that does not grow with any group, and is broadcast.
 """
 
 from __future__ import annotations
@@ -22,47 +18,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-HOT_GROUP_ROWS = 2_000_000
-
-
 def successor_pairs(
     df: DataFrame,
     group: str,
     order: Sequence[str],
     value: str,
     nulls_last: Sequence[str] = (),
-    max_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """``(src, dst)``: ``value`` of each row and of the next row of its group.
 
     Rows are ordered by ``order`` then ``value`` (ascending, nulls first
     except for the columns in ``nulls_last``).  The last row of each group
     has no successor and gives no pair.  Rows with a null ``group`` should be
-    removed by the caller.  Both plans give the same pairs.
+    removed by the caller.
     """
-    biggest = df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    if biggest <= max_group_rows:
-        return _window_pairs(df, group, order, value, nulls_last)
-    return _sorted_pairs(df, group, order, value, nulls_last)
-
-
-def _order_columns(order: Sequence[str], value: str, nulls_last: Sequence[str]):
-    out = []
-    for c in order:
-        out.append(F.col(c).asc_nulls_last() if c in nulls_last else F.col(c).asc_nulls_first())
-    out.append(F.col(value).asc_nulls_first())
-    return out
-
-
-def _window_pairs(df, group, order, value, nulls_last) -> DataFrame:
-    w = Window.partitionBy(group).orderBy(*_order_columns(order, value, nulls_last))
-    return (
-        df.select(F.col(value).alias("src"), F.lead(F.col(value)).over(w).alias("dst"))
-        .where(F.col("dst").isNotNull())
-    )
-
-
-def _sorted_pairs(df, group, order, value, nulls_last) -> DataFrame:
     cols = [F.col(group).alias("_g")]
     keys = ["_g"]
     for i, c in enumerate(order):

@@ -19,7 +19,7 @@ from linkrank.operators.prune import prune_dead_ends
 from linkrank.plans.pagerank import pagerank
 from linkrank.sources.flights import flight_edges
 from linkrank.sources.tables import read_table
-from linkrank.workspace import run_dir
+from linkrank.workspace import checkpoint_dir, run_dir
 
 PARTITIONS = 24
 
@@ -269,6 +269,33 @@ def airport_ranks_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank(e.select("carrier", "src", "dst"), keys=["carrier"], max_iter=10, tol=None, trace=False).ranks
 
 
+def airport_ranks_by_alliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten taxed steps within each alliance's network, all its carriers together."""
+    members = read_table(spark, data_dir, "carriers").where("alliance IS NOT NULL").select("carrier", "alliance")
+    e = flight_edges(read_table(spark, data_dir, "flights"), extra=("carrier",)).join(members, "carrier")
+    return pagerank(e.select("alliance", "src", "dst"), keys=["alliance"], max_iter=10, tol=None, trace=False).ranks
+
+
+def dead_end_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pruning round that removes each dead-end airport: its place in a feeder chain."""
+    e = edges(spark, data_dir)
+    out = e.select(F.col("src").alias("id"), F.lit(0).alias("round")).where("false")
+    for i, gone in enumerate(prune_dead_ends(graph.route_counts(e)).removed, 1):
+        out = out.union(gone.select("id", F.lit(i)))
+    return out
+
+
+def rank_stability_by_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converged ranks under each join of links and ranks, with the largest difference per airport."""
+    checkpoint_dir(spark)
+    links = graph.transitions(edges(spark, data_dir)).checkpoint(eager=True)
+    names = ("broadcast", "partitioned", "shuffle")
+    runs = [pagerank(links=links, max_iter=50, tol=0.001, strategy=n).ranks.withColumnRenamed("rank", f"rank_{n}") for n in names]
+    ranks = [F.col(f"rank_{n}") for n in names]
+    side_by_side = runs[0].join(runs[1], "id", "full").join(runs[2], "id", "full")
+    return side_by_side.select("id", *ranks, (F.greatest(*ranks) - F.least(*ranks)).alias("max_diff"))
+
+
 def rank_shift_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's change of monthly rank from the previous month."""
     monthly = pagerank(_monthly(spark, data_dir), keys=["month"], max_iter=10, tol=None, trace=False).ranks

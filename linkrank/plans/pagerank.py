@@ -43,7 +43,7 @@ from pyspark.sql import types as T
 from linkrank.operators.graph import seeds_from_links, transitions
 from linkrank.workspace import checkpoint_dir
 
-STRATEGIES = ("auto", "broadcast", "partitioned", "shuffle")
+STRATEGIES = ("partitioned", "broadcast", "shuffle")
 CHECKPOINT_EVERY = 5
 
 
@@ -69,14 +69,6 @@ def _jump(damping: float, jump: float | None) -> float:
     return round(1.0 - damping, 12) if jump is None else float(jump)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        return int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        return 10 * 1024 * 1024
-
-
 def _vector_bound(links: DataFrame, keys: list[str], start_rows: int) -> tuple[int, int]:
     """Upper bound on rank-vector rows and bytes: distinct destinations or the start."""
     width = [F.octet_length(F.col(c)) if isinstance(links.schema[c].dataType, T.StringType) else F.lit(8)
@@ -106,11 +98,11 @@ def pagerank(
     jump: float | None = None,
     max_iter: int = 50,
     tol: float | None = 0.001,
-    strategy: str = "auto",
+    strategy: str = "partitioned",
     num_partitions: int | None = None,
     placement: str = "hash",
     trace: bool = True,
-    broadcast_limit: int | None = None,
+    broadcast_limit: int = 512 * 1024 * 1024,
     start_step: int = 0,
     on_step: Callable[[int, DataFrame], None] | None = None,
 ) -> RankRun:
@@ -128,10 +120,14 @@ def pagerank(
     * ``max_iter``, ``tol`` -- stop after the first step where no vertex
       ranked before and after moved by more than ``tol``, or after
       ``max_iter`` steps; ``tol=None`` runs exactly ``max_iter`` steps.
-    * ``strategy`` -- ``auto``, ``broadcast``, ``partitioned`` or ``shuffle``.
+    * ``strategy`` -- ``partitioned`` (links placed by source once, Spark picks
+      the join), ``broadcast`` (the whole rank vector to every worker) or
+      ``shuffle`` (links and ranks both move at each step).
     * ``placement`` -- for ``partitioned``: ``hash`` (the planner's own hash
-      partitioning, so only ranks move) or ``modulo`` (integer ids placed at
-      ``id mod num_partitions``; ranks are then broadcast, size-checked).
+      partitioning) or ``modulo`` (integer ids of a single graph, links and
+      ranks placed at ``id mod num_partitions``).  Only ranks move either way.
+    * ``broadcast_limit`` -- ``broadcast`` refuses a rank vector that may reach
+      more bytes.
     * ``start_step``/``on_step`` -- resume numbering and a callback after each
       checkpointed step, for runs that must survive a stop.
     """
@@ -180,46 +176,32 @@ def pagerank(
             start = init.select("id", "rank")
 
     start = _checkpoint(start)
-    start_rows = start.count()
-
-    # Choose the join once, from a proven bound on the rank vector.
-    limit = broadcast_limit if broadcast_limit is not None else _broadcast_limit(spark)
-    chosen = strategy
-    if strategy in ("auto", "broadcast") or placement == "modulo":
-        _rows, bound_bytes = _vector_bound(link_table, k, start_rows)
-        fits = limit > 0 and bound_bytes <= limit
-        if strategy == "auto":
-            chosen = "broadcast" if fits else "partitioned"
-        elif strategy == "broadcast":
-            hard = broadcast_limit if broadcast_limit is not None else max(limit, 512 * 1024 * 1024)
-            if bound_bytes > hard:
-                raise ValueError(f"rank vector may reach {bound_bytes} bytes, above the broadcast limit {hard}")
-        if placement == "modulo" and not (bound_bytes <= max(limit, 64 * 1024 * 1024)):
-            placement = "hash"
-
-    if chosen == "partitioned":
-        if placement == "modulo":
-            if k:
-                raise ValueError("modulo placement needs a single graph with integer ids")
-            laid = link_table.repartitionById(n_parts, F.pmod(F.col("src"), F.lit(n_parts)).cast("int"))
-            how = "broadcast"
-        else:
-            laid = link_table.repartition(n_parts, *k, "src")
-            how = None
-    elif chosen == "broadcast":
-        laid, how = link_table, "broadcast"
+    part = F.pmod(F.col("src"), F.lit(n_parts)).cast("int")
+    modulo = strategy == "partitioned" and placement == "modulo"
+    if modulo and k:
+        raise ValueError("modulo placement needs a single graph with integer ids")
+    if modulo:
+        laid = link_table.withColumn("part", part).repartitionById(n_parts, F.col("part"))
+    elif strategy == "partitioned":
+        laid = link_table.repartition(n_parts, *k, "src")
     else:
-        laid, how = link_table, "shuffle"
+        laid = link_table
+    if strategy == "broadcast":
+        _, bound_bytes = _vector_bound(link_table, k, start.count())
+        if bound_bytes > broadcast_limit:
+            raise ValueError(f"rank vector may reach {bound_bytes} bytes, above the broadcast limit {broadcast_limit}")
     laid = laid.persist(StorageLevel.MEMORY_AND_DISK)
     laid.count()
 
     def step(ranks: DataFrame) -> DataFrame:
         r = ranks.select(*k, F.col("id").alias("src"), "rank")
-        if how == "broadcast":
+        if strategy == "broadcast":
             r = F.broadcast(r)
-        elif how == "shuffle":
+        elif strategy == "shuffle":
             r = r.hint("shuffle_hash")
-        joined = laid.join(r, [*k, "src"], "inner")
+        elif modulo:
+            r = r.withColumn("part", part).repartitionById(n_parts, F.col("part"))
+        joined = laid.join(r, [*(["part"] if modulo else k), "src"], "inner")
         extra = [F.max("tele").alias("tele")] if k else []
         summed = joined.groupBy(*k, F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("s"), *extra
@@ -324,12 +306,12 @@ def pagerank(
             out = out.unionByName(part)
         result = out.select(*k, "id", "rank", F.col("iterations").cast("int"), "converged")
         trace_df = _union(trace_parts, spark, k)
-        return RankRun(result, trace_df, final_step, remaining == 0, chosen, None, None)
+        return RankRun(result, trace_df, final_step, remaining == 0, strategy, None, None)
     if k:
         trace_df = _union(trace_parts, spark, k) if trace_parts else None
-        return RankRun(ranks.select(*k, "id", "rank"), trace_df, iterations, False, chosen, None, None)
+        return RankRun(ranks.select(*k, "id", "rank"), trace_df, iterations, False, strategy, None, None)
     trace_df = spark.createDataFrame(trace_rows, _TRACE_SCHEMA) if (tol is not None or trace) else None
-    return RankRun(ranks.select("id", "rank"), trace_df, iterations, converged, chosen, n_total, None)
+    return RankRun(ranks.select("id", "rank"), trace_df, iterations, converged, strategy, n_total, None)
 
 
 _TRACE_SCHEMA = T.StructType([

@@ -70,8 +70,10 @@ class EdgeIngest:
         earlier = [n for n in self._finished() if n != tag]
         fresh = lines
         if earlier:
-            seen = self.spark.read.parquet(*[f"{self.root}/loaded/{n}" for n in earlier]).select("file")
-            fresh = lines.join(seen, "file", "left_anti")
+            # A file may arrive over several batches, so lines are skipped, not files.
+            stored = [f"{self.root}/{kind}/{n}" for kind in ("edges", "quarantine") for n in earlier]
+            seen = self.spark.read.schema("file string, line_no bigint").parquet(*stored).distinct()
+            fresh = lines.join(seen, ["file", "line_no"], "left_anti")
         classified = ff.classified_lines(fresh, "int").persist()
         classified.where(F.col("reason").isNull()).select("file", "line_no", "src", "dst") \
             .write.mode("overwrite").parquet(f"{self.root}/edges/{tag}")

@@ -25,12 +25,10 @@ def test_hot_group_split_over_partitions_gives_every_pair(spark):
     rows += [(g, rng.choice([None, 1, 2, 3]), rng.randrange(50)) for g in range(1, 400) for _ in range(rng.randrange(1, 8))]
     df = spark.createDataFrame(rows, "g int, o int, v int").repartition(13)
     want = _brute(rows)
-    for bound in (100, 10_000):  # the sorted plan, then the window plan
-        got = successor_pairs(df, "g", ["o"], "v", nulls_last=["o"], max_group_rows=bound)
-        assert sorted(tuple(r) for r in got.collect()) == want
+    got = successor_pairs(df, "g", ["o"], "v", nulls_last=["o"])
+    assert sorted(tuple(r) for r in got.collect()) == want
 
 
 def test_single_row_groups_give_no_pairs(spark):
     df = spark.createDataFrame([(1, 1, 5), (2, 1, 6)], "g int, o int, v int")
     assert successor_pairs(df, "g", ["o"], "v").count() == 0
-    assert successor_pairs(df, "g", ["o"], "v", max_group_rows=0).count() == 0
