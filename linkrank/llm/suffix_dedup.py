@@ -42,16 +42,15 @@ def segments(chunk: ta.Chunk, prefix: np.ndarray, width: int):
     if starts <= 0:
         return none.astype(np.uint64), none, none, none
     half = width // 2
-    at = np.arange(len(chunk.data) - half + 1)
-    hashes = ta.span_hashes(prefix, at, at + half)
-    least, span = (hashes & ~_PLACE) | at.astype(np.uint64), 1
+    hashes = ta.sliding_hashes(prefix, half)
+    least, span = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64), 1
     needed = width - half + 1
     while 2 * span <= needed:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     if needed > span:
         least = np.minimum(least[: len(least) - (needed - span)], least[needed - span :])
     anchor = (least & _PLACE).astype(np.int64)
-    text = np.searchsorted(chunk.bounds, np.arange(starts), "right") - 1
+    text = np.repeat(np.arange(len(chunk.bounds) - 1), np.diff(chunk.bounds))[:starts]
     inside = np.flatnonzero(np.arange(starts) + width <= chunk.bounds[text + 1])
     anchor = anchor[inside]
     first = np.flatnonzero(np.diff(anchor, prepend=-1) | np.diff(text[inside], prepend=-1)) if len(inside) else none
@@ -72,13 +71,19 @@ def _extension(prefix: np.ndarray, a: np.ndarray, b: np.ndarray, known: np.ndarr
 def sort_suffixes(data: np.ndarray, prefix: np.ndarray, start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Order suffixes by their first ``width`` bytes; returns the order and a class for each place in it.
 
-    Every pass holds the suffixes of an unsettled group against its first one
-    and merge sorts them by side, common extension and next byte.
+    A merge sort by the first bytes groups the suffixes.  Every further pass
+    holds those of an unsettled group against its first one and merge sorts
+    them by side, common extension and next byte.
     """
-    n = len(start)
-    order, group = np.arange(n), np.zeros(n, np.int64)
-    known = np.zeros(n, np.int64)
-    active = np.arange(n)
+    n, head = len(start), min(8, width)
+    lead = np.zeros(n, np.uint64)
+    for i in range(head):
+        lead = (lead << np.uint64(8)) | data[start + i]
+    order = np.argsort(lead, kind="stable")
+    lead = lead[order]
+    group = np.searchsorted(lead, lead)
+    known = np.full(n, head)
+    active = np.flatnonzero((np.bincount(group, minlength=n)[group] > 1) & (known < width)) if n else group
     while len(active):
         own, label = order[active], group[active]
         lead = np.searchsorted(label, label)

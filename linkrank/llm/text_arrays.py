@@ -98,10 +98,14 @@ def span_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` consecutive values."""
-    if len(values) < width:
+    return sliding_hashes(prefix_hashes(values), width)
+
+
+def sliding_hashes(prefix: np.ndarray, width: int) -> np.ndarray:
+    """``window_hashes`` from prefix hashes that are at hand."""
+    if len(prefix) <= width:
         return np.zeros(0, np.uint64)
-    p = prefix_hashes(values)
-    return mix((p[width:] - p[:-width]) * powers(len(p))[1][: len(p) - width])
+    return mix((prefix[width:] - prefix[:-width]) * powers(len(prefix))[1][: len(prefix) - width])
 
 
 def words(chunk: Chunk, lower: bool = False) -> Words:
