@@ -7,6 +7,8 @@ for the newest finished version of a table.  Going through Hadoop's API
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +24,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (overwriting one that exists)."""
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see either whole or not at all."""
+    part = path.rsplit("/", 1)[0] + "/_part-" + uuid.uuid4().hex
+    fs, p = _fs(spark, part)
+    out = fs.create(p, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if not fs.rename(p, _fs(spark, path)[1]):
+        raise OSError(f"could not write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    return spark.read.text(path, wholetext=True).first()[0]
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -2,32 +2,33 @@
 
 The store keeps, under one root folder:
 
-* ``current/``        -- the latest delivery of each flight, partitioned by the
-                         month of ``fl_date``.  Deliveries arrive close to their
-                         flight day, so a batch rewrites only the few months it
-                         touches, not the whole table.  Should a correction ever
-                         move a flight to another month, its old row can stay
-                         behind in the old month; readers keep the latest
-                         version per flight, so it never shows.
+* ``current/v=N/month=M`` -- the latest delivery of each flight of month ``M``,
+                         as of batch ``N``.  Deliveries arrive close to their
+                         flight day, so a batch writes new folders for the few
+                         months it touches, not for the whole table.  Should a
+                         correction ever move a flight to another month, its
+                         old row can stay behind in the old month; readers keep
+                         the latest version per flight, so it never shows.
 * ``changes/batch=N`` -- per batch, the flights whose latest version changed,
                          with the old and new edge and month.
 * ``routes/v=N``      -- flights per ``(month, src, dst)`` after batch ``N``:
                          bounded by months x airports^2, not by flight volume,
                          so a full snapshot per batch stays small.
-* ``_committed/N``    -- marker: batch ``N`` is fully applied.
-* ``_current_ready``  -- marker: ``current/`` has been written at least once
-                         (dynamic partition overwrite leaves no ``_SUCCESS``).
-
-Every step is safe to repeat, so a batch replayed after a stop (Structured
-Streaming replays the last uncommitted batch) neither loses nor doubles a
-flight: the change set is written first and reused on replay, the merge into
-``current`` keeps the latest version per flight (merging twice is a no-op),
-and each route snapshot is computed from the previous one.  An older version
-never overwrites a newer one, because the merge compares ``ingested_at``.
+* ``_committed/N``    -- written last: batch ``N`` is applied.  It names the
+                         folder that holds each month from then on.
+
+No folder that a committed batch names is ever written again.  A batch that
+stops half-way is therefore invisible, and its replay (Structured Streaming
+replays the last uncommitted batch) starts from the same state as the first
+try, so no flight is lost or counted twice.  An older version never overwrites
+a newer one, because the merge compares ``ingested_at``.  Folders that newer
+ones replaced stay until someone removes those that ``replaced_folders`` lists.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 
 from linkrank import storage
 from linkrank.sources.flights import FLIGHT_COLUMNS, latest_deliveries
-from linkrank.workspace import checkpoint_dir
+from linkrank.streaming.schemas import FLIGHTS_SCHEMA
 
 CHANGE_COLUMNS = ["flight_id", "old_src", "old_dst", "old_month", "new_src", "new_dst", "new_month"]
 
@@ -54,13 +55,8 @@ class FlightFeedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        checkpoint_dir(spark)
 
     # ------------------------------------------------------------------ paths
-    @property
-    def current_path(self) -> str:
-        return f"{self.root}/current"
-
     def _changes_path(self, n: int) -> str:
         return f"{self.root}/changes/batch={n}"
 
@@ -73,31 +69,43 @@ class FlightFeedStore:
     # ---------------------------------------------------------------- readers
     @staticmethod
     def _month():
-        return F.trunc(F.col("fl_date"), "month")
-
-    def current(self) -> DataFrame:
-        """One row per flight: its latest delivery, all columns."""
-        if not self._has_current():
-            return self.spark.createDataFrame([], self._flight_schema())
-        return self._latest(self.spark.read.parquet(self.current_path))
+        return F.coalesce(F.date_format("fl_date", "yyyy-MM"), F.lit("none"))
 
-    def _has_current(self) -> bool:
-        return storage.exists(self.spark, f"{self.root}/_current_ready")
+    def latest_version(self, before: int | None = None) -> int | None:
+        """Number of the last committed batch (of those below ``before``)."""
+        done = [int(n) for n in storage.child_names(self.spark, f"{self.root}/_committed") if n.isdigit()]
+        return max((n for n in done if before is None or n < before), default=None)
 
-    def _flight_schema(self):
-        from linkrank.streaming.schemas import FLIGHTS_SCHEMA
+    def _month_folders(self, version: int | None) -> dict[str, str]:
+        """Month -> the folder, below the root, that holds it as of ``version``."""
+        return {} if version is None else json.loads(storage.read_text(self.spark, self._marker(version)))
 
-        return FLIGHTS_SCHEMA
+    def _stored(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.root}/{f}" for f in sorted(folders)]
+        if not paths:
+            return self.spark.createDataFrame([], FLIGHTS_SCHEMA)
+        return self.spark.read.schema(FLIGHTS_SCHEMA).parquet(*paths)
 
-    def latest_routes_version(self, before: int | None = None) -> int | None:
-        versions = storage.finished_versions(self.spark, f"{self.root}/routes", "v=")
-        if before is not None:
-            versions = [v for v in versions if v < before]
-        return versions[-1] if versions else None
+    def current(self) -> DataFrame:
+        """One row per flight: its latest delivery, all columns."""
+        return self._latest(self._stored(self._month_folders(self.latest_version()).values()))
+
+    def replaced_folders(self) -> list[str]:
+        """Month folders of committed batches that no reader of the newest version needs."""
+        last = self.latest_version()
+        if last is None:
+            return []
+        used = set(self._month_folders(last).values())
+        held = [
+            f"current/{v}/{m}"
+            for v in storage.child_names(self.spark, f"{self.root}/current") if int(v.removeprefix("v=")) <= last
+            for m in storage.child_names(self.spark, f"{self.root}/current/{v}") if m.startswith("month=")
+        ]
+        return sorted(f"{self.root}/{f}" for f in held if f not in used)
 
     def month_routes(self, version: int | None = None) -> DataFrame:
         """Flights per ``(month, src, dst)`` as of ``version`` (default: newest)."""
-        v = self.latest_routes_version() if version is None else version
+        v = self.latest_version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], "month date, src bigint, dst bigint, flights bigint")
         return self.spark.read.parquet(self._routes_path(v))
@@ -117,42 +125,43 @@ class FlightFeedStore:
             changes = spark.read.parquet(self._changes_path(batch_id))
             return BatchResult(batch_id, changes, self._months(changes), False)
 
-        cpath = self._changes_path(batch_id)
-        if not storage.exists(spark, f"{cpath}/_SUCCESS"):
-            self._changes(deliveries).write.mode("overwrite").parquet(cpath)
-        changes = spark.read.parquet(cpath)
-
-        self._merge_current(deliveries)
-        prev = self.latest_routes_version(before=batch_id)
-        self._write_routes(prev, changes, batch_id)
-        storage.touch(spark, self._marker(batch_id))
+        before = self.latest_version(before=batch_id)
+        folders = self._month_folders(before)
+        new = self._latest(deliveries)
+        stored = self._latest(self._stored(self._touched(new, folders)))
+
+        self._changes(new, stored).write.mode("overwrite").parquet(self._changes_path(batch_id))
+        changes = spark.read.parquet(self._changes_path(batch_id))
+        self._write_routes(before, changes, batch_id)
+
+        target = f"current/v={batch_id}"
+        merged = self._latest(stored.unionByName(new)).withColumn("month", self._month())
+        merged.write.mode("overwrite").partitionBy("month").parquet(f"{self.root}/{target}")
+        written = [n for n in storage.child_names(spark, f"{self.root}/{target}") if n.startswith("month=")]
+        folders |= {n.removeprefix("month="): f"{target}/{n}" for n in written}
+        storage.write_text(spark, self._marker(batch_id), json.dumps(folders, sort_keys=True))
         return BatchResult(batch_id, changes, self._months(changes), True)
 
     def _latest(self, deliveries: DataFrame) -> DataFrame:
         return latest_deliveries(deliveries.select(*FLIGHT_COLUMNS), FLIGHT_COLUMNS).select(*FLIGHT_COLUMNS)
 
-    def _touched(self, batch: DataFrame) -> DataFrame:
-        """Stored latest versions of the months the batch touches.
+    def _touched(self, new: DataFrame, folders: dict[str, str]) -> list[str]:
+        """Stored folders of the months that the batch touches.
 
         Those are the months of the batch's rows and the months already
-        holding one of its flights.  Finding the latter reads only the
-        ``flight_id`` column of the stored table (the month is its folder);
-        the batch's ids are the small side of that semi join.  The result is
-        read with partition pruning.
+        holding one of its flights.  Finding the latter reads only two
+        columns of the stored table; the batch's ids are the small side of
+        that semi join.
         """
-        months = {r[0] for r in batch.select(self._month().alias("m")).distinct().collect()}
-        if not self._has_current():
-            return self.spark.createDataFrame([], self._flight_schema())
-        stored = self.spark.read.parquet(self.current_path)
-        held = stored.select("flight_id", "month").join(batch.select("flight_id"), "flight_id", "left_semi")
-        months |= {r[0] for r in held.select("month").distinct().collect()}
-        return self._latest(stored.where(F.col("month").isin(sorted(months))))
-
-    def _changes(self, deliveries: DataFrame) -> DataFrame:
+        if not folders:
+            return []
+        held = self._stored(folders.values()).select("flight_id", "fl_date").join(new, "flight_id", "left_semi")
+        months = held.select(self._month().alias("m")).union(new.select(self._month())).distinct().collect()
+        return [folders[m] for (m,) in months if m in folders]
+
+    def _changes(self, new: DataFrame, stored: DataFrame) -> DataFrame:
         """Flights whose latest version this batch replaces (or adds)."""
-        new = self._latest(deliveries)
-        cur = self._touched(new)
-        old = cur.select(
+        old = stored.select(
             "flight_id", F.col("ingested_at").alias("old_at"),
             F.col("origin_airport_id").alias("old_src"), F.col("dest_airport_id").alias("old_dst"),
             F.trunc("fl_date", "month").alias("old_month"),
@@ -165,20 +174,6 @@ class FlightFeedStore:
             F.trunc("fl_date", "month").alias("new_month"),
         )
 
-    def _merge_current(self, deliveries: DataFrame) -> None:
-        new = self._latest(deliveries)
-        cur = self._touched(new)
-        merged = self._latest(cur.unionByName(new)).withColumn("month", self._month())
-        # written before the overwrite, since the merge reads the folders it replaces
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(self.current_path)
-        )
-        storage.touch(self.spark, f"{self.root}/_current_ready")
-
     def _write_routes(self, prev: int | None, changes: DataFrame, batch_id: int) -> None:
         minus = changes.where(F.col("old_src").isNotNull() & F.col("old_dst").isNotNull()).select(
             F.col("old_month").alias("month"), F.col("old_src").alias("src"), F.col("old_dst").alias("dst"),

@@ -11,8 +11,7 @@ micro-batch classifies its lines like the batch parser does, and writes:
                             marks the batch as complete
 
 The stream's checkpoint records consumed input files, so a restart resumes
-with the files not yet loaded.  Files already listed under ``loaded`` are
-skipped, so even a rerun with a fresh checkpoint adds no row; a replayed
+with the files not yet loaded.  Lines already stored are skipped, so even a rerun with a fresh checkpoint adds no row; a replayed
 batch overwrites its own folders.  Output folders are named after the
 stream's checkpoint as well as its batch number, because a fresh checkpoint
 numbers its batches from zero again.
@@ -57,7 +56,7 @@ class EdgeIngest:
     def loaded_files(self) -> DataFrame:
         if not storage.exists(self.spark, f"{self.root}/loaded"):
             return self.spark.createDataFrame([], "file string")
-        return self.spark.read.parquet(f"{self.root}/loaded").select("file")
+        return self.spark.read.parquet(f"{self.root}/loaded").select("file").distinct()
 
     def _finished(self) -> list[str]:
         names = storage.child_names(self.spark, f"{self.root}/loaded")

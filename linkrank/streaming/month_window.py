@@ -38,8 +38,9 @@ class MonthWindowCounter:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         rows = batch.withColumn("_ok", epoch_seconds("ingested_at") < self._deadline()).persist()
-        dropped = rows.where(~F.col("_ok")).groupBy(F.trunc("fl_date", "month").alias("month")).agg(
-            F.count(F.lit(1)).alias("dropped_rows")
+        # every month seen gets a row, also one whose rows were all accepted
+        dropped = rows.where("_ok IS NOT NULL").groupBy(F.trunc("fl_date", "month").alias("month")).agg(
+            F.count_if(~F.col("_ok")).alias("dropped_rows")
         )
         dropped.write.mode("overwrite").parquet(f"{self.root}/dropped/batch={batch_id}")
         progress = rows.agg(F.max(epoch_seconds("ingested_at")).alias("t"))
@@ -49,8 +50,20 @@ class MonthWindowCounter:
         now = spark.read.parquet(f"{self.root}/progress").agg(F.max("t")).first()[0]
         self._emit(result.batch_id, result.months, now)
 
+    def _dropped(self) -> DataFrame:
+        """Rows dropped so far, for each month seen."""
+        if not storage.exists(self.spark, f"{self.root}/dropped"):
+            return self.spark.createDataFrame([], "month date, dropped_rows bigint")
+        return self.spark.read.parquet(f"{self.root}/dropped").groupBy("month").agg(
+            F.sum("dropped_rows").alias("dropped_rows"))
+
+    def _counts(self, version: int) -> DataFrame:
+        """Accepted flights as of ``version`` for each month seen, 0 where none has a destination."""
+        flights = self.accepted.month_routes(version).groupBy("month").agg(F.sum("flights").alias("flights"))
+        return self._dropped().join(flights, "month", "left").select("month", F.coalesce("flights", F.lit(0)).alias("flights"))
+
     def _emit(self, version: int, changed: list, now: float | None) -> None:
-        counts = self.accepted.month_routes(version).groupBy("month").agg(F.sum("flights").alias("flights"))
+        counts = self._counts(version)
         emitted = set(self._emitted_months())
         closed = counts.where(
             (F.unix_date(F.add_months("month", 1)).cast("bigint") * SECONDS_PER_DAY + F.lit(self.grace_s))
@@ -76,10 +89,10 @@ class MonthWindowCounter:
 
     def flush(self) -> None:
         """End of input: every window is closed, so emit the months not yet emitted."""
-        version = self.accepted.latest_routes_version()
+        version = self.accepted.latest_version()
         if version is None:
             return
-        counts = self.accepted.month_routes(version).groupBy("month").agg(F.sum("flights").alias("flights"))
+        counts = self._counts(version)
         emitted = set(self._emitted_months())
         for row in counts.collect():
             if row["month"] not in emitted:
@@ -92,12 +105,7 @@ class MonthWindowCounter:
             emitted = spark.read.parquet(f"{self.root}/emitted/*").select("month", "flights")
         else:
             emitted = spark.createDataFrame([], "month date, flights bigint")
-        if storage.exists(spark, f"{self.root}/dropped"):
-            dropped = spark.read.parquet(f"{self.root}/dropped").groupBy("month").agg(
-                F.sum("dropped_rows").alias("dropped_rows"))
-        else:
-            dropped = spark.createDataFrame([], "month date, dropped_rows bigint")
-        return emitted.join(dropped, "month", "full").select(
+        return emitted.join(self._dropped().where("dropped_rows > 0"), "month", "full").select(
             "month",
             F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
             F.coalesce("dropped_rows", F.lit(0)).cast("bigint").alias("dropped_rows"),

@@ -8,7 +8,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from linkrank.streaming.feed_store import FlightFeedStore
+from linkrank.streaming.month_window import MonthWindowCounter
 from linkrank.streaming.schemas import FLIGHTS_SCHEMA
 
 
@@ -74,6 +78,43 @@ def test_flight_moved_to_another_month_is_read_once(spark, scratch_dir):
     assert _routes(store) == {(10, 20): 1}
 
 
+def test_a_batch_stopped_between_any_two_writes_is_replayed_whole(spark, scratch_dir, monkeypatch):
+    first = [_row(1, D1, 10, 20, T1), _row(2, D1, 10, 20, T1), _row(3, D2, 10, 30, T1)]
+    second = [_row(1, D1, 10, 40, T2), _row(4, D1, 20, 10, T2)]
+    steps = ["changes", "routes", "current", "_committed"]
+    for stop in steps:
+        store = FlightFeedStore(spark, os.path.join(scratch_dir, f"before-{stop}"))
+        store.apply(_batch(spark, first), 0)
+
+        def fail(*args, **kwargs):
+            raise InterruptedError(stop)
+
+        with monkeypatch.context() as patch:
+            if stop == "_committed":
+                patch.setattr("linkrank.storage.write_text", fail)
+            else:
+                write = DataFrameWriter.parquet
+                patch.setattr(DataFrameWriter, "parquet", lambda w, path, *a, **k:
+                              fail() if f"/{stop}/" in path else write(w, path, *a, **k))
+            with pytest.raises(InterruptedError):
+                store.apply(_batch(spark, second), 1)
+        assert sorted(r["flight_id"] for r in store.current().collect()) == [1, 2, 3]
+        assert _routes(store) == {(10, 20): 2, (10, 30): 1}
+
+        FlightFeedStore(spark, store.root).apply(_batch(spark, second), 1)
+        assert sorted(r["flight_id"] for r in store.current().collect()) == [1, 2, 3, 4]
+        assert _routes(store) == {(10, 20): 1, (10, 30): 1, (10, 40): 1, (20, 10): 1}
+        assert store.replaced_folders() == [f"{store.root}/current/v=0/month=2030-01"]
+
+
+def test_month_without_destinations_is_reported(spark, scratch_dir):
+    counter = MonthWindowCounter(spark, os.path.join(scratch_dir, "window"))
+    counter.apply(_batch(spark, [_row(1, D1, 10, None, T1), _row(2, D2, 10, 20, T1)]), 0)
+    counter.flush()
+    got = {(r["month"], r["flights"], r["dropped_rows"]) for r in counter.result().collect()}
+    assert got == {(D1.replace(day=1), 0, 0), (D2, 1, 0)}
+
+
 def test_ingest_skips_loaded_files_and_half_written_batches(spark, scratch_dir):
     from linkrank.streaming.file_ingest import EdgeIngest
 
