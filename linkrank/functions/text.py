@@ -30,11 +30,6 @@ def int32_or_null(col: Column | str) -> Column:
     return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("int"))
 
 
-def is_int32(col: Column | str) -> Column:
-    """True when ``col`` is base-10 text of a 32-bit integer."""
-    return int32_or_null(col).isNotNull()
-
-
 def month_folder(path: Column | str) -> Column:
     """The name of the folder holding a file: ``2030-12`` for ``.../2030-12/chunk-001.csv``."""
     c = F.col(path) if isinstance(path, str) else path

@@ -61,11 +61,17 @@ def transitions_from_routes(routes: DataFrame, keys: Sequence[str] = (), count:
 
 def adjacency(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per source: ``dsts`` with a repeat per parallel edge, sorted, and ``out_degree``."""
+    return lists_from_routes(route_counts(edges, keys), keys)
+
+
+def lists_from_routes(routes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Adjacency lists from route counts; only one row per route is shuffled."""
     k = _k(keys)
-    return edges.groupBy(*k, "src").agg(
-        F.sort_array(F.collect_list("dst")).alias("dsts"),
-        F.count(F.lit(1)).alias("out_degree"),
+    listed = routes.groupBy(*k, "src").agg(
+        F.sort_array(F.collect_list(F.struct("dst", "edges"))).alias("routes"), F.sum("edges").alias("out_degree")
     )
+    repeated = F.transform("routes", lambda r: F.array_repeat(r["dst"], r["edges"].cast("int")))
+    return listed.select(*k, "src", F.flatten(repeated).alias("dsts"), "out_degree")
 
 
 def edges_from_adjacency(adj: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -86,47 +92,38 @@ def seeds_from_links(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return links.select(*k, F.col("src").alias("id")).distinct()
 
 
-def vertex_ids(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Every id that is a source or a destination, ``(keys..., id)``."""
-    k = _k(keys)
-    return (
-        edges.select(*k, F.col("src").alias("id"))
-        .union(edges.select(*k, F.col("dst").alias("id")))
-        .distinct()
+def vertex_count(edges: DataFrame) -> DataFrame:
+    """One row: ``n_sources, n_vertices, n_edges, n_dest_only``."""
+    return degrees(edges).agg(
+        F.count_if(F.col("out_edges") > 0).alias("n_sources"),
+        F.count(F.lit(1)).alias("n_vertices"),
+        F.coalesce(F.sum("out_edges"), F.lit(0)).cast("bigint").alias("n_edges"),
+        F.count_if(F.col("out_edges") == 0).alias("n_dest_only"),
     )
 
 
-def vertex_count(edges: DataFrame) -> DataFrame:
-    """One row: ``n_sources, n_vertices, n_edges, n_dest_only``.
+def degrees(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Edges out of and into every vertex: ``(keys..., id, out_edges, in_edges)``.
 
-    Computed from the per-route counts, so the raw edges are aggregated once
-    (map-side) and the distinct counts run over routes.
+    The edges are read once and counted per route first; each route then
+    counts for both of its ends.
     """
-    routes = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("edges"))
-    per_vertex = (
-        routes.select(F.col("src").alias("id"), F.lit(1).alias("is_src"), F.col("edges"))
-        .union(routes.select(F.col("dst").alias("id"), F.lit(0).alias("is_src"), F.lit(0).cast("bigint")))
-        .groupBy("id")
-        .agg(F.max("is_src").alias("is_src"), F.sum("edges").alias("out_edges"))
-    )
-    return per_vertex.agg(
-        F.sum("is_src").cast("bigint").alias("n_sources"),
-        F.count(F.lit(1)).alias("n_vertices"),
-        F.coalesce(F.sum("out_edges"), F.lit(0)).cast("bigint").alias("n_edges"),
-        F.count_if(F.col("is_src") == 0).alias("n_dest_only"),
+    k = _k(keys)
+    none = F.lit(0).cast("bigint")
+    ends = F.array(
+        F.struct(F.col("src").alias("id"), F.col("edges").alias("out_edges"), none.alias("in_edges")),
+        F.struct(F.col("dst").alias("id"), none.alias("out_edges"), F.col("edges").alias("in_edges")),
     )
+    counted = route_counts(edges, k).select(*k, F.inline(ends)).groupBy(*k, "id")
+    return counted.agg(F.sum("out_edges").alias("out_edges"), F.sum("in_edges").alias("in_edges"))
 
 
 def dead_ends(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Destinations that are never a source: ``(keys..., id, in_edges)``.
 
-    A self-loop makes its vertex a source.  The anti join is against the
-    distinct sources, a vertex-sized table.
+    A self-loop makes its vertex a source.
     """
-    k = _k(keys)
-    inbound = edges.groupBy(*k, F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_edges"))
-    sources = edges.select(*k, F.col("src").alias("id")).distinct()
-    return inbound.join(sources, [*k, "id"], "left_anti")
+    return degrees(edges, keys).where("out_edges = 0").drop("out_edges")
 
 
 def degree_distribution(edges: DataFrame) -> DataFrame:
@@ -134,16 +131,11 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
 
     One row per degree value that occurs: ``degree, out_vertices, in_vertices``.
     """
-    out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_d"))
-    in_deg = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_d"))
-    per_vertex = out_deg.join(in_deg, "id", "full").select(
-        F.coalesce("out_d", F.lit(0)).alias("out_d"), F.coalesce("in_d", F.lit(0)).alias("in_d")
-    )
-    counted = per_vertex.select(
+    counted = degrees(edges).select(
         F.explode(
             F.array(
-                F.struct(F.col("out_d").alias("degree"), F.lit(1).alias("o"), F.lit(0).alias("i")),
-                F.struct(F.col("in_d").alias("degree"), F.lit(0).alias("o"), F.lit(1).alias("i")),
+                F.struct(F.col("out_edges").alias("degree"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+                F.struct(F.col("in_edges").alias("degree"), F.lit(0).alias("o"), F.lit(1).alias("i")),
             )
         ).alias("x")
     )

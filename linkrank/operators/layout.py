@@ -35,14 +35,17 @@ def placement(keys: DataFrame, key: str, n: int) -> DataFrame:
     ).withColumn("label", F.concat_ws("#", F.col("id").cast("string"), F.col("partition_id").cast("string")))
 
 
-def summary(rows: DataFrame, key: str, n: int) -> DataFrame:
+def summary(rows: DataFrame, key: str, n: int, count: str | None = None) -> DataFrame:
     """Rows and distinct keys per partition ``0..n-1``, empty partitions included.
 
+    ``count`` names a column that says how many rows each one stands for.
+
     Partial aggregation collapses a hot key in each task before the shuffle,
     so a hub holding a large share of the rows costs nothing extra.
     """
     spark = rows.sparkSession
-    per_key = rows.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum(count) if count else F.count(F.lit(1))
+    per_key = rows.groupBy(F.col(key).alias("k")).agg(total.alias("rows"))
     per_part = per_key.groupBy(F.pmod(F.col("k"), F.lit(n)).cast("int").alias("partition_id")).agg(
         F.sum("rows").alias("edges"), F.count(F.lit(1)).alias("origins")
     )

@@ -9,7 +9,6 @@ under a fresh run folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from linkrank.operators import graph, layout
 from linkrank.plans.pagerank import pagerank
 from linkrank.sources import flight_files as ff
 from linkrank.sources.tables import read_table
-from linkrank.workspace import run_dir
+from linkrank.workspace import checkpoint_dir, run_dir
 
 MONTH = "2030-12"
 PARTITIONS = 24
@@ -67,31 +66,29 @@ def csv_union_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_month_dead_end_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month folder: dead ends (destinations never an origin) and vertices."""
     e = ff.with_month(ff.edges_from_lines(_lines(spark, data_dir), "int")).select("month", "src", "dst")
-    e = e.persist(StorageLevel.MEMORY_AND_DISK)
-    dead = graph.dead_ends(e, ["month"]).groupBy("month").agg(F.count(F.lit(1)).alias("dead_ends"))
-    verts = graph.vertex_ids(e, ["month"]).groupBy("month").agg(F.count(F.lit(1)).alias("vertices"))
-    return verts.join(dead, "month", "left").select(
-        "month", F.coalesce("dead_ends", F.lit(0)).cast("bigint").alias("dead_ends"), "vertices"
+    return graph.degrees(e, ["month"]).groupBy("month").agg(
+        F.count_if(F.col("out_edges") == 0).alias("dead_ends"), F.count(F.lit(1)).alias("vertices")
     )
 
 
 class _Prepared:
-    """Classified lines of a month (or year), persisted once for both outputs."""
+    """The valid edges of a month (or year), its other lines written as quarantine.
+
+    Each output reads the lines on its own: a second scan costs less than
+    keeping the text of every line.
+    """
 
     def __init__(self, spark, lines, id_type, job, out_dir):
         self.spark = spark
         self.path = out_dir or run_dir(spark, job)
-        self.classified = ff.classified_lines(lines, id_type).persist(StorageLevel.MEMORY_AND_DISK)
-        self.classified.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason") \
-            .write.parquet(f"{self.path}/quarantine")
+        ff.rejected_lines(lines, id_type).write.parquet(f"{self.path}/quarantine")
         cast = "bigint" if id_type == "int" else "string"
-        self.edges = self.classified.where(F.col("reason").isNull()).select(
+        self.edges = ff.edges_from_lines(lines, id_type).select(
             F.col("src").cast(cast).alias("src"), F.col("dst").cast(cast).alias("dst")
         )
 
     def write_ranks(self, ranks: DataFrame) -> DataFrame:
         ranks.write.parquet(f"{self.path}/ranks")
-        self.classified.unpersist()
         return self.spark.read.parquet(f"{self.path}/ranks")
 
 
@@ -111,8 +108,10 @@ def csv_month_ranks_converged(spark: SparkSession, data_dir: str, out_dir: str |
     Also written: the quarantine, the dead-end count and the per-step trace.
     """
     prep = _Prepared(spark, _month(spark, data_dir), "int", "csv-month-ranks-converged", out_dir)
-    graph.dead_ends(prep.edges).agg(F.count(F.lit(1)).alias("dead_ends")).write.parquet(f"{prep.path}/dead_ends")
-    run = pagerank(prep.edges, max_iter=50, tol=0.001)
+    checkpoint_dir(spark)
+    links = graph.transitions(prep.edges).checkpoint(eager=True)
+    graph.dead_ends(links).agg(F.count(F.lit(1)).alias("dead_ends")).write.parquet(f"{prep.path}/dead_ends")
+    run = pagerank(links=links, max_iter=50, tol=0.001)
     run.trace.write.parquet(f"{prep.path}/trace")
     return prep.write_ranks(_with_iterations(run))
 

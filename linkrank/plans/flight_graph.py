@@ -83,7 +83,7 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_closed_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route counts after deleting closed airports' routes out and in."""
     closed = _airports(spark, data_dir).where(F.col("status") == "closed").select(F.col("airport_id").alias("id"))
-    return graph.route_counts(graph.remove_vertices(edges(spark, data_dir), closed))
+    return graph.remove_vertices(graph.route_counts(edges(spark, data_dir)), closed).select("src", "dst", "edges")
 
 
 def prune_flight_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,9 +211,10 @@ def airport_ranks_partitioned(spark: SparkSession, data_dir: str, out_dir: str |
     layout changes no number.
     """
     path = _out(spark, out_dir, "airport-ranks-partitioned")
-    e = edges(spark, data_dir)
-    layout.summary(e, "src", PARTITIONS).write.parquet(f"{path}/partition_rows")
-    run = pagerank(e, max_iter=50, tol=0.001, strategy="partitioned", num_partitions=PARTITIONS, placement="modulo")
+    checkpoint_dir(spark)
+    links = graph.transitions(edges(spark, data_dir)).checkpoint(eager=True)
+    layout.summary(links, "src", PARTITIONS, count="edges").write.parquet(f"{path}/partition_rows")
+    run = pagerank(links=links, max_iter=50, tol=0.001, strategy="partitioned", num_partitions=PARTITIONS, placement="modulo")
     return run.ranks.select("id", "rank", F.lit(run.iterations).cast("int").alias("iterations"))
 
 

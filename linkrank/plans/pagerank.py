@@ -10,15 +10,13 @@ Scale decisions, made once per run:
 
 * Parallel edges are collapsed into routes before the loop, so the loop's
   link table has one row per distinct ``(src, dst)`` rather than per edge.
-* The link table is built once and persisted; ranks are cut off from their
-  lineage by a reliable checkpoint after every step (never a local one, so a
-  lost executor loses no step).
-* The join strategy: ``broadcast`` ships the rank vector to every task (the
-  links never move); ``partitioned`` hash-partitions the links by source
-  once and shuffles only the rank vector to match; ``shuffle`` hashes both
-  sides every step.  ``auto`` broadcasts only when a proven bound on the
-  vector's size -- the distinct destinations of the links -- fits the
-  session's broadcast threshold, and otherwise partitions.
+* The link table is written once, or read as it is where the caller has one,
+  and kept in memory; ranks are cut off from their lineage by a reliable
+  checkpoint (never a local one, so a lost executor loses few steps).
+* The join strategy: ``partitioned`` places the links by source once and
+  shuffles only the rank vector to match; ``broadcast`` ships the rank vector
+  to every task (the links never move); ``shuffle`` hashes both sides every
+  step.
 
 ``keys`` splits the links into independent graphs (per month, per carrier,
 per route map).  All of them advance together in one plan per step; with a
@@ -40,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkrank.operators import steps
 from linkrank.operators.graph import seeds_from_links, transitions
 from linkrank.workspace import checkpoint_dir
 
@@ -110,7 +109,8 @@ def pagerank(
 
     Parameters (defaults: damping 0.85, tolerance 0.001, at most 50 steps):
 
-    * ``links`` -- a prebuilt table from :func:`transitions` instead of edges.
+    * ``links`` -- a stored table from :func:`transitions` instead of edges; it
+      is read as it is and not written again.
     * ``seeds`` -- ``(keys..., id)`` start vertices; N is their count per
       graph.  Default: the distinct sources.
     * ``init`` -- ``"uniform"`` (1/N), ``"unit"`` (1) or a rank vector
@@ -142,11 +142,13 @@ def pagerank(
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     jump_v = _jump(damping, jump)
 
-    # The link table is written once: the seed count, the size bound and every
-    # step read it, and a lost executor never re-runs the edge deduplication.
-    link_table = links if links is not None else transitions(edges, k)
-    link_table = _checkpoint(link_table.select(*k, "src", "dst", "p"))
-    seed_table = seeds.select(*k, "id") if seeds is not None else seeds_from_links(link_table, k)
+    # The link table is written once: the seeds, the size bound and every step
+    # read it, and a lost executor never re-runs the edge deduplication.
+    if links is None:
+        link_table = _checkpoint(transitions(edges, k).select(*k, "src", "dst", "p"))
+    else:
+        link_table = links.select(*k, "src", "dst", "p")
+    seed_table = _checkpoint(seeds.select(*k, "id") if seeds is not None else seeds_from_links(link_table, k))
 
     # Seed counts: one scalar for a single graph, a per-graph table otherwise.
     if k:
@@ -175,7 +177,6 @@ def pagerank(
         else:
             start = init.select("id", "rank")
 
-    start = _checkpoint(start)
     part = F.pmod(F.col("src"), F.lit(n_parts)).cast("int")
     modulo = strategy == "partitioned" and placement == "modulo"
     if modulo and k:
@@ -204,10 +205,9 @@ def pagerank(
         joined = laid.join(r, [*(["part"] if modulo else k), "src"], "inner")
         extra = [F.max("tele").alias("tele")] if k else []
         summed = joined.groupBy(*k, F.col("dst").alias("id")).agg(
-            F.sum(F.col("rank") * F.col("p")).alias("s"), *extra
+            F.sum(F.col("rank") * F.col("p")).alias("inbound"), *extra
         )
-        t = F.col("tele") if k else F.lit(tele_v)
-        return summed.select(*k, "id", (t + F.lit(float(damping)) * F.col("s")).alias("rank"))
+        return steps.tax(summed, F.col("tele") if k else tele_v, damping, k)
 
     def summarise(cmp: DataFrame) -> DataFrame:
         moved = (F.abs(F.col("rank") - F.col("old")) > F.lit(float(tol))) if tol is not None else F.lit(False)

@@ -85,18 +85,13 @@ def _pruned(routes: DataFrame) -> DataFrame:
 def route_map_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surviving adjacency lists per route map once no dead end is left."""
     kept = _pruned(_routes(spark, data_dir))
-    elements = kept.select("network", "src", F.explode(F.array_repeat("dst", F.col("edges").cast("int"))).alias("dst"))
-    return rm.lists_from_edges(elements, KEY)
-
-
-def _route_links(routes: DataFrame) -> DataFrame:
-    return graph.transitions(rm.route_edges(routes), KEY)
+    return graph.lists_from_routes(kept, KEY).drop("out_degree")
 
 
 def route_map_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten taxed steps per route map; every listed source is a seed, empty lists included."""
     routes = _routes(spark, data_dir)
-    run = pagerank(links=_route_links(routes), keys=KEY, seeds=rm.route_sources(routes),
+    run = pagerank(rm.route_edges(routes), keys=KEY, seeds=rm.route_sources(routes),
                    max_iter=10, tol=None, trace=False)
     return run.ranks
 
@@ -104,7 +99,7 @@ def route_map_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_map_ranks_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route map, ranks once none moves by more than 0.001 (at most 50 steps)."""
     routes = _routes(spark, data_dir)
-    run = pagerank(links=_route_links(routes), keys=KEY, seeds=rm.route_sources(routes), max_iter=50, tol=0.001)
+    run = pagerank(rm.route_edges(routes), keys=KEY, seeds=rm.route_sources(routes), max_iter=50, tol=0.001)
     return run.ranks.select("network", "id", "rank", "iterations")
 
 

@@ -41,8 +41,3 @@ def merged_lists(routes: DataFrame) -> DataFrame:
     return elements.groupBy("network", "src").agg(
         F.sort_array(F.collect_list("dst")).alias("dsts")
     )
-
-
-def lists_from_edges(edges: DataFrame, keys=("network",)) -> DataFrame:
-    """Adjacency lists rebuilt from edge rows ``(keys..., src, dst)``."""
-    return edges.groupBy(*keys, "src").agg(F.sort_array(F.collect_list("dst")).alias("dsts"))
