@@ -160,10 +160,13 @@ def held_out(id_col: str = "doc_id"):
 
 
 def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts with toxicity labels that the lexicon may learn from."""
+    """Texts with toxicity labels that the lexicon may learn from.
+
+    At most ``LABELLED`` labels are used, few enough to send to every task, so no text is shuffled.
+    """
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~held_out() & F.col("toxic").isNotNull())
     labels = labels.orderBy(F.xxhash64("doc_id")).limit(LABELLED)
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "toxic")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
