@@ -152,13 +152,14 @@ def string_places(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = ta.unsigned(batch.column(0))
-            ids = pc.fill_null(batch.column(1), (1 << 63) - 1).to_numpy()
+            keys = batch.column(0).to_numpy()
+            last, ids = batch.column(1).is_null().to_numpy(zero_copy_only=False), pc.fill_null(batch.column(1), 0).to_numpy()
             for chunk in ta.chunks(batch.column(2)):
                 text, first, size = _spans(batch.column(3), chunk)
                 start = np.repeat(first + chunk.bounds[text], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 text = np.repeat(text, size)
-                rank = np.lexsort((start, keys[chunk.first + text], ids[chunk.first + text]))
+                row = chunk.first + text
+                rank = np.lexsort((start, keys[row], ids[row], last[row]))
                 start, text = start[rank], text[rank]
                 prefix = _prefix(chunk)
                 order, group = sort_suffixes(chunk.data, prefix, start, width)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.llm import suffix_dedup as sd
 from linkrank.llm import text_arrays as ta
@@ -49,3 +50,16 @@ def test_odd_ids_and_empty_table(spark):
     got = sd.remove_earlier_strings(docs).selectExpr("row.kept AS mine", "n_removed").collect()
     assert sorted(map(tuple, got)) == [(1, 150), (2, 0), (2, 0), (3, 150)]
     assert sd.remove_earlier_strings(documents(spark, [])).collect() == []
+
+
+def test_null_ids_keep_one_copy_of_a_shared_passage(spark):
+    rng = np.random.default_rng(5)
+
+    def letters(n):
+        return "".join(map(chr, rng.integers(97, 123, n)))
+
+    shared = letters(260)
+    docs = documents(spark, [letters(150) + shared + letters(150) for _ in range(8)], [None] * 8)
+    ordered = [r["text"] for r in docs.orderBy(F.xxhash64("doc_id", "text")).collect()]
+    got = {r["text"]: (*r[1:4], bytes(r[4])) for r in sd.remove_earlier_strings(docs.coalesce(1)).selectExpr("row.text", "n_bytes", "n_removed", "n_spans", "kept").collect()}
+    assert [got[t] for t in ordered] == expected(ordered, sd.WIDTH)
