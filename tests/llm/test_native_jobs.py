@@ -67,6 +67,25 @@ def test_snapshots_collapse(spark):
     assert chat_format.maximal_conversations(turns.filter("false")).collect() == []
 
 
+def test_long_conversation_and_turns_without_id(spark, monkeypatch):
+    # Made-up chat turns: 1 and 3 are equal, 2 is an earlier snapshot of them.
+    monkeypatch.setattr(chat_format, "ROW_CHARS", 4000)
+    rows = [(c, i, "user", f"line {i % 7}") for c, n in ((1, 1500), (2, 1000), (3, 1500)) for i in range(n)]
+    rows += [(None, i, "user", t) for i, t in enumerate(["a", "b", "b", "line 0"])]
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = chat_format.maximal_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    lone = sorted((r["n_turns"], r["n_copies"], r["text"]) for r in got if r["conv_id"] is None)
+    assert lone == [(1, n, f"<|im_start|>user\n{t}<|im_end|>\n") for n, t in ((1, "a"), (2, "b"))]
+    long = sorted((r for r in got if r["conv_id"] is not None), key=lambda r: r["piece"])
+    assert {(r["conv_id"], r["n_turns"], r["n_copies"]) for r in long} == {(1, 1500, 2)}
+    assert [r["piece"] for r in long] == list(range(len(long))) and len(long) > 2
+    assert "".join(r["text"] for r in long) == "".join(f"<|im_start|>user\nline {i % 7}<|im_end|>\n" for i in range(1500))
+
+
 def test_licenses(spark):
     notices = license_scan.NOTICES
     rng = random.Random(1)
