@@ -3,7 +3,8 @@
 Short overlapping windows slide over the word pairs of a text.  Each window
 and each notice template has one MinHash value per band; a window that equals
 a template in any band retrieves it, and the template counts as present when
-all of its word pairs stand around the window.  Windows are so short that a
+all of its word pairs stand in order around the window.  A license has a
+template for each usual wording and for telling passages of its text.  Windows are so short that a
 whole notice shares half of its pairs with some window: twelve bands then miss
 it in one of four thousand cases at most, longer notices far less often.
 """
@@ -38,6 +39,49 @@ NOTICES = {
     "reserved": "All rights reserved",
 }
 
+#: Other usual wordings, and passages that tell a license text from others.
+#: Three words at least; a wording also covers longer ones that hold it.
+WORDINGS = {
+    "AGPL-3.0": ["GNU Affero General Public License version 3", "GNU Affero General Public License v3", "GNU AGPL v3", "under the AGPLv3", "licensed under AGPLv3",
+                 "GNU Affero General Public License as published by the Free Software Foundation, either version 3"],
+    "Apache-2.0": ["Apache License, Version 2", "Apache License 2.0", "Apache License v2", "Apache 2.0 License", "under Apache 2.0", "under the Apache 2.0"],
+    "BSD": ["Redistribution and use in source and binary forms", "under the BSD License", "under a BSD license"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License", "Revised BSD License",
+                     "contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "BSL-1.0": ["Boost Software License", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0", "creativecommons.org/licenses/by/4.0"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0", "creativecommons.org/licenses/by-nc/4.0"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Attribution-NonCommercial-NoDerivatives 4.0", "creativecommons.org/licenses/by-nc-nd/4.0"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike 4.0", "creativecommons.org/licenses/by-nc-sa/4.0"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Attribution-NoDerivatives 4.0", "creativecommons.org/licenses/by-nd/4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0", "creativecommons.org/licenses/by-sa/4.0"],
+    "CC0-1.0": ["CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2", "Eclipse Public License v 2.0", "Eclipse Public License version 2.0"],
+    "GPL-2.0": ["GNU General Public License version 2", "GNU General Public License v2", "GNU GPL v2", "GNU GPL version 2", "under the GPLv2", "licensed under GPLv2",
+                "GNU General Public License as published by the Free Software Foundation; either version 2", "GNU General Public License as published by the Free Software Foundation; version 2"],
+    "GPL-3.0": ["GNU General Public License version 3", "GNU General Public License v3", "GNU GPL v3", "GNU GPL version 3", "under the GPLv3", "licensed under GPLv3",
+                "GNU General Public License as published by the Free Software Foundation, either version 3", "GNU General Public License as published by the Free Software Foundation, version 3"],
+    "ISC": ["under the ISC License", "with or without fee is hereby granted, provided that the above copyright notice"],
+    "LGPL-2.1": ["GNU Lesser General Public License version 2.1", "GNU Lesser General Public License v2.1", "GNU LGPL v2.1",
+                 "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License version 3", "GNU Lesser General Public License v3", "GNU LGPL v3", "under the LGPLv3", "licensed under LGPLv3",
+                 "GNU Lesser General Public License as published by the Free Software Foundation, either version 3"],
+    "MIT": ["the MIT License", "an MIT license", "under MIT license", "MIT License Copyright", "Permission is hereby granted, free of charge, to any person obtaining a copy"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License version 2.0", "Mozilla Public License 2.0", "Mozilla Public License v2"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "reserved": ["All rights are reserved", "Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados"],
+}
+
+
+def _templates() -> dict[str, list[str]]:
+    tags = {k: [f"SPDX-License-Identifier: {k}"] for k in WORDINGS if k not in ("BSD", "reserved")}
+    return {k: [*([NOTICES[k]] if k in NOTICES else []), *WORDINGS[k], *tags.get(k, [])] for k in WORDINGS}
+
+
+#: All templates by license; "BSD" and "reserved" are no SPDX names, the first leaves open how many clauses hold.
+TEMPLATES = _templates()
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value worked out once per row."""
@@ -61,10 +105,10 @@ def least(pairs: Column, band: int) -> Column:
     return F.transform(pairs, lambda p: F.xxhash64(p, F.lit(band)))
 
 
-def notice_table(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
-    """The notices as rows (license, template, band, least)."""
-    rows = F.array(*(F.struct(F.lit(k).alias("license"), F.lit(v).alias("notice")) for k, v in sorted(notices.items())))
-    table = spark.range(1).select(F.inline(rows)).select("license", word_pairs(F.col("notice")).alias("template")).filter("size(template) > 0")
+def notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
+    """The wordings of all notices as rows (license, template, band, least)."""
+    rows = [(k, v) for k, wordings in sorted(notices.items()) for v in wordings]
+    table = spark.range(1).select(F.inline(F.array(*(F.struct(F.lit(k).alias("license"), F.lit(v).alias("notice")) for k, v in rows)))).select("license", word_pairs(F.col("notice")).alias("template")).filter("size(template) > 0")
     values = F.array(*(F.array_min(least(F.col("template"), b)) for b in range(BANDS)))
     return table.select("license", "template", F.posexplode(values).alias("band", "least"))
 
@@ -74,15 +118,19 @@ def retrieved(pairs: Column, known: Column, wanted: Column, reach: int) -> Colum
 
     A window can only have the value of a notice if it holds one of its pairs,
     so band values are worked out for windows that touch a ``known`` pair.
+    ``wanted`` has the values of all notices by band.
     """
 
     def hits(p: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(1), F.size(p), F.lit(STEP)), lambda s: F.arrays_overlap(F.slice(p, s, WINDOW), known))
+        return _let(F.array_intersect(p, known), lambda some: F.when(F.size(some) > 0, around(p, some)))
+
+    def around(p: Column, some: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(p), F.lit(STEP)), lambda s: F.arrays_overlap(F.slice(p, s, WINDOW), some))
 
         def of_window(s: Column) -> Column:
             first = F.greatest(s - reach, F.lit(1))
             values = F.array(*(F.struct(F.lit(b).alias("band"), F.array_min(least(F.slice(p, s, WINDOW), b)).alias("least")) for b in range(BANDS)))
-            found = F.filter(values, lambda v: F.array_contains(wanted, v["least"]))
+            found = F.filter(values, lambda v: F.array_contains(F.get(wanted, v["band"]), v["least"]))
             return F.transform(found, lambda v: F.struct(v["band"].alias("band"), v["least"].alias("least"), F.slice(p, first, 2 * reach + WINDOW).alias("around")))
 
         return F.flatten(F.transform(starts, of_window))
@@ -90,24 +138,24 @@ def retrieved(pairs: Column, known: Column, wanted: Column, reach: int) -> Colum
     return _let(pairs, hits)
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = TEMPLATES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Name the licenses whose notices stand in each text.
 
     Returns one row per input row: ``row`` (the input row as a struct) and
     ``licenses``, the sorted names, empty for null and empty texts.  Notices
-    need two words or more.  Rows that repeat an id and its text get the same
+    need two words or more; each may have several wordings.  Rows that repeat an id and its text get the same
     names.
     """
     table = notice_table(docs.sparkSession, notices)
     entries = table.collect()
     known = F.array(*map(F.lit, sorted({p for r in entries for p in r["template"]})))
-    wanted = F.array(*map(F.lit, sorted({r["least"] for r in entries})))
+    wanted = F.array(*(F.array(*map(F.lit, sorted({r["least"] for r in entries if r["band"] == b}))) for b in range(BANDS)))
     reach = max(len(r["template"]) for r in entries)
 
     docs = keyed(docs, id_col, text_col)
     texts = docs.select("key", word_pairs(F.col("text")).alias("pairs")).filter("size(pairs) > 0")
     hits = texts.select("key", F.explode(retrieved(F.col("pairs"), known, wanted, reach)).alias("hit")).select("key", "hit.*")
-    inside = F.size(F.array_except("template", "around")) == 0
+    inside = F.exists(F.sequence(F.lit(1), F.size("around")), lambda s: F.slice("around", s, F.size("template")) == F.col("template"))
     found = hits.join(table, ["band", "least"]).filter(inside).groupBy("key").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
     none = F.expr("CAST(array() AS array<string>)")
     return docs.select("key", "row").join(found, "key", "left").select("row", F.coalesce("licenses", none).alias("licenses"))

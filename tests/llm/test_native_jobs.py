@@ -100,3 +100,20 @@ def test_licenses(spark):
     got = {r["doc_id"]: r["licenses"] for r in license_scan.scan_licenses(documents(spark, texts)).selectExpr("row.doc_id", "licenses").collect()}
     assert [got[i] for i in range(len(texts))] == wanted
     assert license_scan.scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_usual_wordings_and_license_texts(spark):
+    wanted = {
+        "Licensed under the MIT License": ["MIT"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": ["MIT"],
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": ["BSD"],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License": ["GPL-3.0"],
+        "Choose the Apache License, Version 2.0, or the GNU General Public License, version 3": ["Apache-2.0", "GPL-3.0"],
+        "This work is under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+        "the license of the driver was granted at MIT": [],
+    }
+    wanted |= {f"see {w} here": [k] for k, wordings in license_scan.TEMPLATES.items() for w in wordings}
+    texts = list(wanted)
+    got = {r["text"]: r["licenses"] for r in license_scan.scan_licenses(documents(spark, texts)).selectExpr("row.text", "licenses").collect()}
+    assert got == wanted
