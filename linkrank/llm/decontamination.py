@@ -20,8 +20,6 @@ from linkrank.sources.tables import read_table
 
 #: One edit is allowed for so many bytes of an item.
 BYTES_PER_EDIT = 20
-#: Shorter items would match by chance and are left out.
-SHORTEST = 20
 #: Bytes of items that one pass over the documents looks for.
 BLOCK_BYTES = 8 << 20
 
@@ -56,7 +54,12 @@ def distance_within(item: str, passage: str, most: int) -> int | None:
 
 
 def pieces(item: str) -> list[tuple[int, str]]:
-    """The item cut into one piece more than it may have edits: (offset, piece)."""
+    """The item cut into one piece more than it may have edits: (offset, piece).
+
+    An item that may have none is a single piece, with the ends of its words.
+    """
+    if len(item) < BYTES_PER_EDIT:
+        return [(-1, f" {item} ")]
     n = len(item) // BYTES_PER_EDIT + 1
     cuts = [len(item) * i // n for i in range(n + 1)]
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
@@ -79,7 +82,7 @@ def item_hits(items: list[tuple[int | None, str]]):
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column(1)):
-                text = plain(text.as_py())
+                text = f" {plain(text.as_py())} "
                 best: dict[int, int] = {}
                 tried: set[tuple[int, int]] = set()
                 for end, (size, at) in found.iter(text):
@@ -107,7 +110,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     block, size = [], 0
     for r in items.toLocalIterator():
         item = plain(r["text"])
-        if len(item) >= SHORTEST:
+        if item:
             block.append((r["item_id"], item))
             size += len(item)
         if size >= BLOCK_BYTES:
@@ -121,8 +124,8 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
 
     Returns ``doc_id``, ``item_id`` and ``edits``, at most one in twenty bytes.
     Case, ASCII punctuation and spacing do not matter.  Null and empty texts
-    contain nothing, and items below twenty bytes are left out.  Rows that
-    repeat give repeated pairs.  Any number of items is searched for, in blocks
+    contain nothing, and items below twenty bytes count where they stand
+    unchanged as whole words.  Rows that repeat give repeated pairs.  Any number of items is searched for, in blocks
     with one pass over the documents each.
     """
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))

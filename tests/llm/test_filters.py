@@ -67,3 +67,10 @@ def test_edited_items_are_found(spark):
     got = dc.contaminated(documents(spark, texts), table).collect()
     assert {(r["doc_id"], r["item_id"]) for r in got} == wanted and len(got) == len(wanted)
     assert dc.contaminated(documents(spark, texts), table.filter("false")).collect() == []
+
+
+def test_short_items_match_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who won?"), (2, "is it"), (3, " ?! ")], "item_id long, text string")
+    texts = ["who won", "They asked: who WON, and when", "who wonders", "this item", "Is it?", "", None]
+    got = dc.contaminated(documents(spark, texts), items).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 0), (1, 1, 0), (4, 2, 0)]
