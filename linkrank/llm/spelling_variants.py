@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from linkrank.llm.runs import Run
 
-#: A run of letters A-Z, a-z and U+00C0-U+00FF in UTF-8, and a byte that no run holds.
-LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\xbf])+")
+#: A run of letters A-Z, a-z and U+00C0-U+00FF; and a byte of UTF-8 text at which none goes on.
+LETTERS = re.compile("([A-Za-z\xc0-\xff]+)")
 BETWEEN = re.compile(rb"[^A-Za-z\x80-\xbf\xc3]")
 
 PIECE_BYTES = 1 << 20
@@ -34,15 +34,16 @@ CHUNK_LETTERS = 1 << 18
 PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 1_664_525_013, 741_103_597, 1_597_334_677)
 END = 0x110000
+NONE = np.iinfo(np.int64).max
 
 
-def _pieces(text: bytes) -> Iterator[bytes]:
-    """A text in parts of about ``PIECE_BYTES`` that cut no run of letters."""
-    start = 0
+def lower_pieces(text: bytes | None) -> Iterator[str]:
+    """A UTF-8 text, A-Z lower-cased, in parts of about ``PIECE_BYTES`` that cut no run of letters."""
+    start, text = 0, text or b""
     while start < len(text):
         gap = BETWEEN.search(text, start + PIECE_BYTES)
         end = gap.start() if gap else len(text)
-        yield text[start:end]
+        yield text[start:end].lower().decode()
         start = end
 
 
@@ -50,13 +51,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts to (word, n), summed over as many texts as memory allows."""
 
     def rows():
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     counts: Counter = Counter()
     for batch in batches:
         for text in batch.column(0):
-            for piece in _pieces(text.as_py() or b""):
-                counts.update(LETTERS.findall(piece.lower()))
+            for piece in lower_pieces(text.as_py()):
+                counts.update(LETTERS.findall(piece))
                 if len(counts) > COUNTED_WORDS:
                     yield rows()
                     counts.clear()
@@ -74,9 +75,9 @@ def _powers(base: int, n: int) -> np.ndarray:
 def _rotations(words: list[str], ids: np.ndarray) -> pa.RecordBatch:
     """Every rotation of the words, once whole and once without its last letter.
 
-    ``shorter`` marks whole rotations.  ``first`` marks a left-out letter that
-    does not repeat the one before it: leaving out either of two equal
-    neighbours gives the same word, which then counts once.
+    An entry is four times the word's id, plus 2 for a whole rotation, or plus 1
+    for a left-out letter that does not repeat the one before it: leaving out
+    either of two equal neighbours gives the same word, which then counts once.
     """
     letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
     size = np.array([len(w) for w in words])
@@ -98,7 +99,7 @@ def _rotations(words: list[str], ids: np.ndarray) -> pa.RecordBatch:
         head = (prefix[cut] - prefix[start]) % PRIME * down[start] % PRIME * up[end - after + 1] % PRIME
         hashes.append((tail + (END + 1) * up[end - after] + head) % PRIME)
     keys = [(hashes[i] << 31) | hashes[i + 1] for i in (0, 2)]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (*keys, ids[of], shorter, first)], ["key", "key2", "id", "shorter", "first"])
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (*keys, ids[of] * 4 + shorter * 2 + first)], ["key", "key2", "entry"])
 
 
 def _file_rotations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,26 +113,49 @@ def _file_rotations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 start, letters = i + 1, 0
 
 
-def _near(words: DataFrame) -> DataFrame:
-    """Words (id, word) to (id, n_near, best): how many are one edit away, and the lowest id among them.
+def _neighbours(key: np.ndarray, key2: np.ndarray, entry: np.ndarray) -> pa.RecordBatch:
+    """Whole groups of equal rotations to (id, n, best): near words of each member, and the lowest id among them.
 
-    Within a group each word needs only the two lowest ids, so no pairs are formed.
+    Two words of one length are near wherever they meet; a shorter word only
+    those whose left-out letter is the first of its kind.  The two lowest ids
+    of a group answer for all its members, so no pairs are formed.
     """
-    filed = words.select("id", "word").mapInArrow(_file_rotations, "key long, key2 long, id long, shorter boolean, first boolean")
-    groups = filed.groupBy("key", "key2").agg(
-        F.sort_array(F.collect_list(F.when(~F.col("shorter"), F.struct("id", "first")))).alias("same"),
-        F.max(F.when(F.col("shorter"), F.col("id"))).alias("shorter"),
-    )
-    groups = groups.filter("size(same) > 1 OR (shorter IS NOT NULL AND size(same) = 1)")
-    groups = groups.withColumn("longer", F.filter("same", lambda w: w["first"]))
-    found = F.expr("""concat(
-        transform(same, w -> struct(
-            w.id AS id,
-            size(same) - 1 + IF(w.first AND shorter IS NOT NULL, 1, 0) AS n,
-            least(IF(w.id = same[0].id, get(same, 1).id, same[0].id), IF(w.first, shorter, NULL)) AS best)),
-        array(struct(shorter AS id, size(longer) AS n, get(longer, 0).id AS best)))""")
-    near = groups.select(F.inline(found)).filter("id IS NOT NULL AND n > 0")
-    return near.groupBy("id").agg(F.sum("n").alias("n_near"), F.min("best").alias("best"))
+    start = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (key2[1:] != key2[:-1])))
+    group = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(key))))
+    word, shorter, first = entry >> 2, (entry & 2) > 0, (entry & 1) > 0
+
+    def lowest(which: np.ndarray) -> np.ndarray:
+        return np.minimum.reduceat(np.where(which, word, NONE), start)[group]
+
+    low = lowest(~shorter)
+    other = np.where(word == low, lowest(~shorter & (word != low)), low)
+    cut = lowest(shorter)
+    joined = first & (cut < NONE)
+    n = np.where(shorter, np.add.reduceat(first.astype(np.int64), start)[group], np.add.reduceat((~shorter).astype(np.int64), start)[group] - 1 + joined)
+    best = np.where(shorter, lowest(first), np.minimum(other, np.where(joined, cut, NONE)))
+    near = n > 0
+    return pa.RecordBatch.from_arrays([pa.array(x[near]) for x in (word, n, best)], ["id", "n", "best"])
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rotations to what ``_neighbours`` finds; a group that a batch leaves open goes on with the next."""
+    rows = np.zeros((3, 0), np.int64)
+    for batch in batches:
+        rows = np.concatenate([rows, [c.to_numpy() for c in batch.columns]], axis=1)
+        last = np.flatnonzero((rows[0] != rows[0, -1:]) | (rows[1] != rows[1, -1:]))
+        if len(last):
+            yield _neighbours(*rows[:, : last[-1] + 1])
+            rows = rows[:, last[-1] + 1 :]
+    if rows.shape[1]:
+        yield _neighbours(*rows)
+
+
+def _near(words: DataFrame) -> DataFrame:
+    """Words (id, word) to (id, n_near, best): how many are one edit away, and the lowest id among them."""
+    filed = words.select("id", "word").mapInArrow(_file_rotations, "key long, key2 long, entry long")
+    in_order = filed.repartition("key").sortWithinPartitions("key", "key2")
+    found = in_order.mapInArrow(_scan, "id long, n long, best long")
+    return found.groupBy("id").agg(F.sum("n").alias("n_near"), F.min("best").alias("best"))
 
 
 def _roots(run: Run, forms: DataFrame) -> DataFrame:
