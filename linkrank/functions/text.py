@@ -40,3 +40,15 @@ def clean_code(col: Column | str) -> Column:
     """An airport code as keyed in: spaces trimmed, upper-cased, empty as null."""
     c = F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
     return F.when(c != "", c)
+
+
+def string_hash32(col: Column | str) -> Column:
+    """The JVM's ``String.hashCode``: ``h = 31 * h + c`` over UTF-16 units, in signed 32-bit arithmetic.
+
+    Places text keys where a hash partitioner over plain JVM strings puts them.
+    """
+    units = F.encode(F.col(col) if isinstance(col, str) else col, "UTF-16BE")
+    starts = F.when(F.length(units) > 0, F.sequence(F.lit(1), F.length(units), F.lit(2))).otherwise(F.array().cast("array<int>"))
+    unit = lambda at: F.conv(F.hex(F.substring(units, at, F.lit(2))), 16, 10).cast("bigint")
+    low = F.aggregate(starts, F.lit(0).cast("bigint"), lambda h, at: (h * 31 + unit(at)).bitwiseAND(F.lit(0xFFFFFFFF)))
+    return F.when(units.isNotNull(), F.when(low >= 1 << 31, low - (1 << 32)).otherwise(low).cast("int"))

@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from linkrank.functions.text import string_hash32
+from linkrank.operators.graph import route_counts
 
 
 def modulo_partition(key: str, n: int):
@@ -57,6 +61,52 @@ def summary(rows: DataFrame, key: str, n: int, count: str | None = None) -> Data
     )
 
 
+def text_partition(key, n: int):
+    """The partition of a text key: its 32-bit string hash modulo ``n`` (non-negative)."""
+    return F.pmod(string_hash32(key), F.lit(n)).cast("int")
+
+
+def step_placement(edges: DataFrame, n: int) -> DataFrame:
+    """Where one rank step keeps its rows when text ids are spread over ``n`` partitions.
+
+    Columns ``dataset, id, partition_id, items, label``.  A source's ``links``
+    sit at its own partition.  A destination's ``contributions`` arise where the
+    links into it are, so at many places.  Its new rank (``ranks``) sits at its
+    own partition again.  Edges are counted per route first and read once.
+    """
+    src, dst = text_partition("src", n), text_partition("dst", n)
+    placed = route_counts(edges).select("edges", "src", "dst", src.alias("src_at"), dst.alias("dst_at"))
+
+    def item(dataset: str, key: str, at: str):
+        return F.struct(F.lit(dataset).alias("dataset"), F.col(key).alias("id"), F.col(at).alias("partition_id"), F.col("edges"))
+
+    items = placed.select(F.inline(F.array(item("links", "src", "src_at"), item("contributions", "dst", "src_at"), item("ranks", "dst", "dst_at"))))
+    counted = items.groupBy("dataset", "id", "partition_id").agg(F.sum("edges").alias("edges"))
+    count = F.when(F.col("dataset") == "ranks", F.lit(1)).otherwise(F.col("edges")).cast("bigint")
+    return counted.select("dataset", "id", "partition_id", count.alias("items"), F.concat("id", F.lit("#"), "partition_id").alias("label"))
+
+
+def split_hubs(links: DataFrame, n: int, keys=()) -> DataFrame | None:
+    """Sources with more than an ``n``-th of all links: ``(keys..., src, pieces)``; None if there are none.
+
+    There are fewer than ``n`` of them, so the table is safe to broadcast.
+    """
+    total = links.count()
+    hubs = links.groupBy(*keys, "src").agg(F.count("*").alias("links")).where(F.col("links") * n > total)
+    found = hubs.select(*keys, "src", F.ceil(F.col("links") * n / max(total, 1)).cast("int").alias("pieces")).collect()
+    schema = links.select(*keys, "src").schema.add("pieces", T.IntegerType())
+    return F.broadcast(links.sparkSession.createDataFrame(found, schema)) if found else None
+
+
+def place_by_source(links: DataFrame, n: int, hubs: DataFrame | None, keys=()) -> DataFrame:
+    """Links in ``n`` partitions by source; those of a hub by ``piece`` too, dealt by destination."""
+    if hubs is None:
+        return links.repartition(n, *keys, "src")
+    piece = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("pieces")), F.lit(0)).cast("int")
+    pieces = links.join(hubs, [*keys, "src"], "left").withColumn("piece", piece).drop("pieces")
+    return pieces.repartition(n, *keys, "src", "piece")
+
+
 def observed_summary(df: DataFrame) -> DataFrame:
     """Rows per physical partition as Spark actually holds them."""
     return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))

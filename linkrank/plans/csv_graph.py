@@ -40,9 +40,11 @@ def csv_header_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return ff.without_header_copies(_lines(spark, data_dir)).select("file", "line_no", "line")
 
 
-def csv_edges_int(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One month's valid lines as integer edges ``file, line_no, src, dst``."""
-    return ff.edges_from_lines(_month(spark, data_dir), "int")
+def csv_edges_int(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One month's valid lines as integer edges ``file, line_no, src, dst``; the others are written as quarantine."""
+    lines = _month(spark, data_dir)
+    ff.rejected_lines(lines, "int").write.parquet(f"{out_dir or run_dir(spark, 'csv-edges-int')}/quarantine")
+    return ff.edges_from_lines(lines, "int")
 
 
 def csv_edges_string(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,3 +154,33 @@ def csv_year_ranks_string_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve months, ids kept as text, ten taxed steps."""
     e = ff.edges_from_lines(_lines(spark, data_dir), "string").select("src", "dst")
     return pagerank(e, max_iter=10, tol=None, trace=False).ranks
+
+
+def csv_month_ranks_all_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every month's own graph ranked in one keyed run, each month until its ranks settle.
+
+    Also written: the quarantine, the count of unsettled airports per month and step, and the ranks.
+    """
+    lines = _lines(spark, data_dir)
+    path = out_dir or run_dir(spark, "csv-month-ranks-all-months")
+    ff.rejected_lines(lines, "int").write.parquet(f"{path}/quarantine")
+    edges = ff.with_month(ff.edges_from_lines(lines, "int"))
+    run = pagerank(edges.select("month", F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst")), keys=["month"], max_iter=50, tol=0.001)
+    run.trace.select("month", "step", "unconverged").write.parquet(f"{path}/trace")
+    run.ranks.select("month", "id", "rank", "iterations").write.parquet(f"{path}/ranks")
+    return spark.read.parquet(f"{path}/ranks")
+
+
+def monthly_links(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load CSV files, each in its month's folder, into a link table ``month, src, dst, edges, out_degree``.
+
+    Written by month under ``out_dir``, beside the quarantine of invalid lines
+    with their file and reason.  The edges of a month sum to its valid lines,
+    however its files are cut for reading.
+    """
+    path = out_dir or run_dir(spark, "csv-monthly-links")
+    lines = ff.stage_text_files(spark, folder, f"{path}/lines")
+    lines.where("reason IS NOT NULL").select("file", "line_no", "line", "reason").write.parquet(f"{path}/quarantine")
+    links = graph.transitions(ff.with_month(lines.where("reason IS NULL")), ["month"]).drop("p")
+    links.write.partitionBy("month").parquet(f"{path}/links")
+    return spark.read.schema(links.schema).parquet(f"{path}/links").select(links.columns)

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph, layout, steps
+from linkrank.operators.closures import closure_cascades
 from linkrank.operators.prune import prune_dead_ends
 from linkrank.plans.pagerank import pagerank
-from linkrank.sources.flights import flight_edges
+from linkrank.plans.restart_ranks import restart_ranks
+from linkrank.sources.flights import code_edges, flight_edges
 from linkrank.sources.tables import read_table
 from linkrank.workspace import checkpoint_dir, run_dir
 
@@ -317,8 +319,6 @@ def rank_shift_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_code_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten taxed steps over airport codes as keyed in (trimmed, upper-cased)."""
-    from linkrank.sources.flights import code_edges
-
     return pagerank(code_edges(read_table(spark, data_dir, "flights")), max_iter=10, tol=None, trace=False).ranks
 
 
@@ -400,3 +400,22 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("value"))).alias("z")
     ).select(F.col("z.q").alias("q"), F.col("z.value").alias("value"))
+
+
+def airport_closure_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every airport, which others lose their last onward flight if it closes."""
+    return closure_cascades(edges(spark, data_dir))
+
+
+def airport_ranks_by_home_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten taxed steps per country, with walks that start and restart at its own airports."""
+    checkpoint_dir(spark)
+    links = graph.transitions(edges(spark, data_dir)).checkpoint(eager=True)
+    homes = _airports(spark, data_dir).select("country", F.col("airport_id").alias("id"))
+    senders = links.select(F.col("src").alias("id")).distinct()
+    return restart_ranks(links, homes.where("country IS NOT NULL").join(senders, "id", "left_semi"), "country")
+
+
+def rank_step_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where links, contributions and new ranks sit when airport codes are spread over 24 partitions."""
+    return layout.step_placement(code_edges(read_table(spark, data_dir, "flights")), PARTITIONS)

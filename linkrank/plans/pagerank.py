@@ -14,9 +14,10 @@ Scale decisions, made once per run:
   and kept in memory; ranks are cut off from their lineage by a reliable
   checkpoint (never a local one, so a lost executor loses few steps).
 * The join strategy: ``partitioned`` places the links by source once and
-  shuffles only the rank vector to match; ``broadcast`` ships the rank vector
-  to every task (the links never move); ``shuffle`` hashes both sides every
-  step.
+  shuffles only the rank vector to match; a source that holds more than one
+  partition's share of the links is split, and its rank copied to each piece.
+  ``broadcast`` ships the rank vector to every task (the links never move);
+  ``shuffle`` hashes both sides every step.
 
 ``keys`` splits the links into independent graphs (per month, per carrier,
 per route map).  All of them advance together in one plan per step; with a
@@ -38,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkrank.operators import steps
+from linkrank.operators import layout, steps
 from linkrank.operators.graph import seeds_from_links, transitions
 from linkrank.workspace import checkpoint_dir
 
@@ -179,12 +180,14 @@ def pagerank(
 
     part = F.pmod(F.col("src"), F.lit(n_parts)).cast("int")
     modulo = strategy == "partitioned" and placement == "modulo"
+    hubs = None
     if modulo and k:
         raise ValueError("modulo placement needs a single graph with integer ids")
     if modulo:
         laid = link_table.withColumn("part", part).repartitionById(n_parts, F.col("part"))
     elif strategy == "partitioned":
-        laid = link_table.repartition(n_parts, *k, "src")
+        hubs = layout.split_hubs(link_table, n_parts, k)
+        laid = layout.place_by_source(link_table, n_parts, hubs, k)
     else:
         laid = link_table
     if strategy == "broadcast":
@@ -202,7 +205,11 @@ def pagerank(
             r = r.hint("shuffle_hash")
         elif modulo:
             r = r.withColumn("part", part).repartitionById(n_parts, F.col("part"))
-        joined = laid.join(r, [*(["part"] if modulo else k), "src"], "inner")
+        elif hubs is not None:
+            copies = F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)
+            r = r.join(hubs, [*k, "src"], "left").select(*k, "src", "rank", F.explode(copies).alias("piece"))
+        on = ["part"] if modulo else [*k, "piece"] if hubs is not None else k
+        joined = laid.join(r, [*on, "src"], "inner")
         extra = [F.max("tele").alias("tele")] if k else []
         summed = joined.groupBy(*k, F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("inbound"), *extra

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph
 from linkrank.operators.prune import prune_dead_ends
+from linkrank.operators.traps import spider_traps
 from linkrank.plans.pagerank import pagerank
 from linkrank.sources import route_maps as rm
 from linkrank.sources.tables import read_table
@@ -108,3 +109,8 @@ def route_map_pruned_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = _pruned(_routes(spark, data_dir))
     links = graph.transitions_from_routes(kept, KEY)
     return pagerank(links=links, keys=KEY, max_iter=40, tol=None, trace=False).ranks
+
+
+def route_map_spider_traps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route map, the groups of airports that a traveller can enter but never leave."""
+    return spider_traps(route_map_edges(spark, data_dir), KEY)

@@ -47,13 +47,16 @@ def in_folder(lines: DataFrame, folder: str) -> DataFrame:
     return lines.where(F.col("file").startswith(folder.rstrip("/") + "/"))
 
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """Lines other than each file's first and blank ones."""
+    return without_header(lines).where(jvm_trim("line") != "")
+
+
 def _fields(lines: DataFrame) -> DataFrame:
-    """Split, trim and measure each non-blank data line."""
+    """Split, trim and measure each line."""
     parts = F.split(F.col("line"), ",", -1)
     return (
-        without_header(lines)
-        .where(jvm_trim("line") != "")
-        .withColumn("_n_fields", F.size(parts))
+        lines.withColumn("_n_fields", F.size(parts))
         .withColumn("_f3", jvm_trim(F.get(parts, SRC_FIELD)))
         .withColumn("_f4", jvm_trim(F.get(parts, DST_FIELD)))
     )
@@ -84,6 +87,10 @@ def classified_lines(lines: DataFrame, id_type: str = "int") -> DataFrame:
     edges and the quarantine come from the same scan when the result is
     persisted.
     """
+    return _classified(_data_lines(lines), id_type)
+
+
+def _classified(lines: DataFrame, id_type: str, *more: str) -> DataFrame:
     fielded = _fields(lines)
     if id_type == "int":
         reason, src, dst = _int_reason(), int32_or_null("_f3"), int32_or_null("_f4")
@@ -96,6 +103,7 @@ def classified_lines(lines: DataFrame, id_type: str = "int") -> DataFrame:
         F.when(reason.isNull(), src).alias("src"),
         F.when(reason.isNull(), dst).alias("dst"),
         reason.alias("reason"),
+        *more,
     )
 
 
@@ -122,6 +130,31 @@ def rejected_lines(lines: DataFrame, id_type: str = "int") -> DataFrame:
     )
 
 
+def stage_text_files(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Classify every line of the text files under ``folder``, once, into a table at ``path``.
+
+    Returns its data lines ``(file, line_no, line, src, dst, reason)``; ``line``
+    is kept only where there is a reason.  A file may be cut anywhere for
+    reading, and its lines may end at LF, CR LF or CR.  ``line_no`` rises within
+    a file but has gaps.  The first line goes by position, whatever it holds: it
+    is the lowest of the lines read from the part that starts the file.  Blank
+    lines go after that, so a blank first line takes no other with it.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(folder)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_part"),
+    )
+    read = _classified(lines, "int", "in_first_part").withColumn("blank", jvm_trim("line") == "")
+    read.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).write.parquet(path)
+    staged = spark.read.parquet(path)
+    first = staged.where("in_first_part").groupBy("file").agg(F.min("line_no").alias("line_no"))
+    kept = staged.join(first, ["file", "line_no"], "left_anti").where("NOT coalesce(blank, false)")
+    return kept.select("file", "line_no", "line", "src", "dst", "reason")
+
+
 def with_month(df: DataFrame) -> DataFrame:
     """Add ``month``: the ``YYYY-MM`` folder of each row's file."""
     return df.withColumn("month", month_folder("file"))
