@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph, layout, steps
 from linkrank.operators.closures import closure_cascades
+from linkrank.operators.hubs import hubs_and_authorities
 from linkrank.operators.prune import prune_dead_ends
 from linkrank.plans.pagerank import pagerank
 from linkrank.plans.restart_ranks import restart_ranks
@@ -419,3 +420,8 @@ def airport_ranks_by_home_country(spark: SparkSession, data_dir: str) -> DataFra
 def rank_step_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where links, contributions and new ranks sit when airport codes are spread over 24 partitions."""
     return layout.step_placement(code_edges(read_table(spark, data_dir, "flights")), PARTITIONS)
+
+
+def airport_hubs_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hub and authority scores of every airport after ten rounds."""
+    return hubs_and_authorities(graph.route_counts(edges(spark, data_dir)))
