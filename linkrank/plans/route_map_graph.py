@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph
 from linkrank.operators.prune import prune_dead_ends
+from linkrank.operators.settle import settled
 from linkrank.operators.traps import spider_traps
 from linkrank.plans.pagerank import pagerank
 from linkrank.sources import route_maps as rm
 from linkrank.sources.tables import read_table
+from linkrank.workspace import checkpoint_dir
 
 KEY = ["network"]
 
@@ -114,3 +116,35 @@ def route_map_pruned_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_map_spider_traps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route map, the groups of airports that a traveller can enter but never leave."""
     return spider_traps(route_map_edges(spark, data_dir), KEY)
+
+
+def journey_ends(routes: DataFrame) -> DataFrame:
+    """Where random journeys over adjacency lists end: ``(network, end_id, is_trap, members, share)``.
+
+    Travellers start in equal numbers at every source and take edge after edge
+    at random.  An end is a dead end, or a spider trap named by its lowest code.
+    Between them, the visits to each airport settle; what leaves for an end is
+    that end's share, beside those who start there.
+    """
+    checkpoint_dir(routes.sparkSession)
+    counted = graph.route_counts(rm.route_edges(routes), KEY).checkpoint(eager=True)
+    starts = rm.route_sources(routes)
+    starts = starts.join(starts.groupBy(*KEY).agg((1.0 / F.count("*")).alias("base")), KEY).checkpoint(eager=True)
+
+    traps = spider_traps(counted, KEY).select(*KEY, "id", F.col("trap").alias("end_id"), F.lit(True).alias("is_trap"), "members")
+    senders = counted.select(*KEY, F.col("src").alias("id")).distinct()
+    everyone = counted.select(*KEY, F.col("dst").alias("id")).union(starts.select(*KEY, "id")).distinct()
+    dead = everyone.join(senders, [*KEY, "id"], "left_anti")
+    ends = traps.union(dead.select(*KEY, "id", F.col("id").alias("end_id"), F.lit(False), F.lit(1).cast("bigint"))).checkpoint(eager=True)
+
+    links = graph.transitions_from_routes(counted, KEY).checkpoint(eager=True)
+    between = starts.join(ends, [*KEY, "id"], "left_anti")
+    visits = settled(links, between, KEY)
+    arriving = links.join(visits.withColumnRenamed("id", "src"), [*KEY, "src"]).select(*KEY, F.col("dst").alias("id"), (F.col("value") * F.col("p")).alias("share"))
+    shares = arriving.union(starts.select(*KEY, "id", "base")).join(ends, [*KEY, "id"])
+    return shares.groupBy(*KEY, "end_id", "is_trap", "members").agg(F.sum("share").alias("share"))
+
+
+def route_map_journey_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of travellers that each dead end and each spider trap of a route map finally swallows."""
+    return journey_ends(_routes(spark, data_dir))
