@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from linkrank.llm.runs import Run
 from linkrank.sources.tables import read_table
 
 #: A container holds the main text if this share of the page's prose lies in it.
@@ -222,7 +223,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], [id_col, url_col, "text"])
 
     schema = T.StructType([T.StructField(id_col, given.schema["id"].dataType), T.StructField(url_col, given.schema["url"].dataType), T.StructField("text", T.StringType())])
-    with_paths = given.join(host_paths(given), "host", "left").select("id", "url", "html", "paths")
+    # Written first, so that its size is known before the join and pages need not move to meet a small table.
+    paths = Run(pages.sparkSession, "page-text").keep(host_paths(given))
+    with_paths = given.join(paths, "host", "left").select("id", "url", "html", "paths")
     return with_paths.mapInArrow(read, schema).withColumn("n_chars", F.length("text").cast("long"))
 
 
