@@ -13,7 +13,7 @@ from linkrank.workspace import checkpoint_dir
 PLAIN_STEPS = 4
 
 
-def settled(links: DataFrame, base: DataFrame, keys: Sequence[str] = (), start: DataFrame | None = None, damping: float = 1.0, within: float = 1e-7) -> DataFrame:
+def settled(links: DataFrame, base: DataFrame, keys: Sequence[str] = (), start: DataFrame | None = None, damping: float = 1.0, within: float = 5e-7) -> DataFrame:
     """Solve ``value = base + damping * (values arriving over the links)``: ``(keys..., id, value)``.
 
     ``links`` holds ``(keys..., src, dst, p)`` and ``base`` ``(keys..., id, base)``,
@@ -26,30 +26,39 @@ def settled(links: DataFrame, base: DataFrame, keys: Sequence[str] = (), start:
     brings in, which removes it.  The loop ends once every equation holds to
     ``within`` times its base; every value then has at most that relative error.
     """
-    checkpoint_dir(links.sparkSession)
-    k = [*keys, "graph"]
-    base = base.select(*keys, F.lit(0).alias("graph"), "id", "base").checkpoint(eager=True)
-    laid = links.select(*keys, F.lit(0).alias("graph"), "src", "dst", "p").repartition(*keys, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    spark, k = links.sparkSession, list(keys)
+    checkpoint_dir(spark)
+    base = base.select(*k, "id", "base").checkpoint(eager=True)
+    # Placed like the sums of a step, so that only these sums are shuffled.
+    placed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid = links.select(*k, "src", "dst", "p").repartition(placed, *k, "src").persist(StorageLevel.MEMORY_AND_DISK)
     values = base.select(*k, "id", F.col("base").alias("value"))
     if start is not None:
-        known = start.select(*keys, F.lit(0).alias("graph"), "id", F.col("value").alias("known"))
+        known = start.select(*k, "id", F.col("value").alias("known"))
         values = values.join(known, [*k, "id"], "left").select(*k, "id", F.coalesce("known", "value").alias("value"))
 
-    def with_inflow(values: DataFrame) -> DataFrame:
-        sent = laid.join(values.withColumnRenamed("id", "src"), [*k, "src"])
-        inflow = sent.groupBy(*k, F.col("dst").alias("id")).agg((damping * F.sum(F.col("value") * F.col("p"))).alias("inflow"))
-        return base.join(inflow, [*k, "id"], "left").fillna(0.0, ["inflow"])
+    def with_inflow(values: DataFrame, given: DataFrame) -> DataFrame:
+        """The rows of ``given`` (one per vertex) with what arrives there; what arrives elsewhere is lost."""
+        columns = [c for c in given.columns if c not in (*k, "id")]
+        sent = laid.join(values.select(*k, F.col("id").alias("src"), "value"), [*k, "src"])
+        sent = sent.select(*k, F.col("dst").alias("id"), (F.col("value") * F.col("p")).alias("sent"))
+        both = given.unionByName(sent, allowMissingColumns=True).groupBy(*k, "id")
+        inflow = damping * F.coalesce(F.sum("sent"), F.lit(0.0))
+        return both.agg(*(F.max(c).alias(c) for c in columns), inflow.alias("inflow")).where("base IS NOT NULL")
 
     while True:
         for _ in range(PLAIN_STEPS):
-            values = with_inflow(values).select(*k, "id", (F.col("base") + F.col("inflow")).alias("value"))
+            values = with_inflow(values, base).select(*k, "id", "base", (F.col("base") + F.col("inflow")).alias("value"))
         values = values.checkpoint(eager=True)
-        both = with_inflow(values).join(values, [*k, "id"]).checkpoint(eager=True)
-        scale = both.groupBy(*k).agg((F.sum("base") / (F.sum("value") - F.sum("inflow"))).alias("scale"))
+        both = with_inflow(values, values).checkpoint(eager=True)
+        scale = F.sum("base") / (F.sum("value") - F.sum("inflow"))
+        if k:
+            both = both.join(both.groupBy(*k).agg(scale.alias("scale")), k)
+        else:
+            both = both.withColumn("scale", F.lit(both.agg(scale).first()[0]))
         after = F.col("base") + F.col("scale") * F.col("inflow")
         holds = F.abs(after - F.col("scale") * F.col("value")) <= within * F.col("base")
-        checked = both.join(scale, k).select(*k, "id", after.alias("value"), holds.alias("holds"))
-        values = checked.drop("holds")
-        if checked.where("NOT holds").isEmpty():
+        values = both.select(*k, "id", after.alias("value"))
+        if both.where(~holds).isEmpty():
             laid.unpersist()
-            return values.drop("graph")
+            return values

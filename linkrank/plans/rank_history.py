@@ -32,18 +32,23 @@ def route_changes(flights: DataFrame) -> DataFrame:
     return changes.groupBy("as_of", "src", "dst").agg(F.sum("change").alias("change"))
 
 
-def settled_ranks(routes: DataFrame, start: DataFrame | None = None) -> DataFrame:
-    """The ranks ``(id, rank)`` that taxed steps over ``(src, dst, edges)`` approach, from ``start`` on.
+def lasting_graphs(changes: DataFrame, last) -> tuple[DataFrame, DataFrame]:
+    """The graph known at each month end up to ``last``, without what drops out of the ranks.
 
-    Vertices to which no endless way leads drop out sooner or later and have no rank.
+    Returns its links ``(as_of, src, dst, p)`` and its vertices ``(as_of, id,
+    base)`` with what each is ranked by itself.  A vertex that no endless way
+    leads to drops out sooner or later; its edges still count for the others'
+    shares.  All month ends are prepared together.
     """
-    links = transitions_from_routes(routes).checkpoint(eager=True)
-    dropped = cut_off(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).select("id").checkpoint(eager=True)
-    n = links.select("src").distinct().count()
-    fed = links.select(F.col("dst").alias("id")).distinct().join(dropped, "id", "left_anti")
-    lasting = links.join(dropped.withColumnRenamed("id", "src"), "src", "left_anti")
-    start = start and start.withColumnRenamed("rank", "value")
-    return settled(lasting, fed.withColumn("base", F.lit((1 - DAMPING) / max(n, 1))), start=start, damping=DAMPING).withColumnRenamed("value", "rank")
+    k = ["as_of"]
+    onward = changes.select(F.explode(F.sequence("as_of", F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("as_of"), "src", "dst", "change")
+    routes = onward.groupBy(*k, "src", "dst").agg(F.sum("change").alias("edges")).where("edges > 0")
+    links = transitions_from_routes(routes, k).checkpoint(eager=True)
+    dropped = cut_off(links.select(*k, F.col("dst").alias("src"), F.col("src").alias("dst")), k).select(*k, "id").checkpoint(eager=True)
+    seeds = links.select(*k, "src").distinct().groupBy(*k).agg((F.lit(1 - DAMPING) / F.count("*")).alias("base"))
+    fed = links.select(*k, F.col("dst").alias("id")).distinct().join(dropped, [*k, "id"], "left_anti").join(seeds, k)
+    lasting = links.join(dropped.withColumnRenamed("id", "src"), [*k, "src"], "left_anti")
+    return lasting.select(*k, "src", "dst", "p").checkpoint(eager=True), fed.checkpoint(eager=True)
 
 
 def airport_rank_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,11 +61,12 @@ def airport_rank_history(spark: SparkSession, data_dir: str, out_dir: str | None
     path = out_dir or run_dir(spark, "airport-rank-history")
     changes = route_changes(read_table(spark, data_dir, "flights")).checkpoint(eager=True)
     first, last = changes.agg(F.min("as_of"), F.max("as_of")).first()
+    if first is None:
+        return spark.createDataFrame([], "as_of date, id bigint, rank double")
+    links, vertices = lasting_graphs(changes, last)
     ranks = None
-    schema = "id bigint, rank double, as_of date"
-    for (as_of,) in spark.sql("SELECT explode(sequence(:first, :last, INTERVAL 1 MONTH))", {"first": first, "last": last}).collect() if first else []:
-        known = changes.where(F.col("as_of") <= as_of).groupBy("src", "dst").agg(F.sum("change").alias("edges")).where("edges > 0")
-        settled_ranks(known, ranks).write.parquet(f"{path}/as_of={as_of}")
-        ranks = spark.read.schema("id bigint, rank double").parquet(f"{path}/as_of={as_of}")
-    stored = spark.read.schema(schema).parquet(path) if first else spark.createDataFrame([], schema)
-    return stored.select("as_of", "id", "rank")
+    for (as_of,) in spark.sql("SELECT explode(sequence(:first, :last, INTERVAL 1 MONTH))", {"first": first, "last": last}).collect():
+        known = F.col("as_of") == as_of
+        settled(links.where(known), vertices.where(known), start=ranks, damping=DAMPING).write.parquet(f"{path}/as_of={as_of}")
+        ranks = spark.read.schema("id bigint, value double").parquet(f"{path}/as_of={as_of}")
+    return spark.read.schema("id bigint, value double, as_of date").parquet(path).select("as_of", "id", F.col("value").alias("rank"))
