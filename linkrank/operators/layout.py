@@ -107,6 +107,26 @@ def place_by_source(links: DataFrame, n: int, hubs: DataFrame | None, keys=()) -
     return pieces.repartition(n, *keys, "src", "piece")
 
 
+def _block(key: str, side: int):
+    return F.pmod(F.xxhash64(key), F.lit(side)).cast("int")
+
+
+def links_in_grid(links: DataFrame, side: int) -> DataFrame:
+    """Links in ``side * side`` partitions, by the block of their source and that of their destination.
+
+    However many links a vertex has, out or in, they are cut over ``side`` partitions.
+    """
+    part = _block("src", side) * side + _block("dst", side)
+    return links.withColumn("part", part).repartitionById(side * side, F.col("part"))
+
+
+def ranks_in_grid(ranks: DataFrame, side: int) -> DataFrame:
+    """Ranks ``(src, ...)`` copied to the partitions that hold their links: one block of them to each."""
+    first = _block("src", side) * side
+    copied = ranks.withColumn("part", F.explode(F.sequence(first, first + side - 1)))
+    return copied.repartitionById(side * side, F.col("part"))
+
+
 def observed_summary(df: DataFrame) -> DataFrame:
     """Rows per physical partition as Spark actually holds them."""
     return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))

@@ -31,6 +31,7 @@ step, at least one step runs and the newer vector is returned.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -125,8 +126,10 @@ def pagerank(
       the join), ``broadcast`` (the whole rank vector to every worker) or
       ``shuffle`` (links and ranks both move at each step).
     * ``placement`` -- for ``partitioned``: ``hash`` (the planner's own hash
-      partitioning) or ``modulo`` (integer ids of a single graph, links and
-      ranks placed at ``id mod num_partitions``).  Only ranks move either way.
+      partitioning), ``modulo`` (integer ids of a single graph, links and ranks
+      placed at ``id mod num_partitions``) or ``grid`` (links placed by a block of
+      sources and a block of destinations, so that each task reads one slice of
+      the ranks and adds to one slice of the next).  Only ranks move either way.
     * ``broadcast_limit`` -- ``broadcast`` refuses a rank vector that may reach
       more bytes.
     * ``start_step``/``on_step`` -- resume numbering and a callback after each
@@ -180,11 +183,15 @@ def pagerank(
 
     part = F.pmod(F.col("src"), F.lit(n_parts)).cast("int")
     modulo = strategy == "partitioned" and placement == "modulo"
+    grid = strategy == "partitioned" and placement == "grid"
+    side = max(math.isqrt(n_parts), 1)
     hubs = None
     if modulo and k:
         raise ValueError("modulo placement needs a single graph with integer ids")
     if modulo:
         laid = link_table.withColumn("part", part).repartitionById(n_parts, F.col("part"))
+    elif grid:
+        laid = layout.links_in_grid(link_table, side)
     elif strategy == "partitioned":
         hubs = layout.split_hubs(link_table, n_parts, k)
         laid = layout.place_by_source(link_table, n_parts, hubs, k)
@@ -205,10 +212,12 @@ def pagerank(
             r = r.hint("shuffle_hash")
         elif modulo:
             r = r.withColumn("part", part).repartitionById(n_parts, F.col("part"))
+        elif grid:
+            r = layout.ranks_in_grid(r, side)
         elif hubs is not None:
             copies = F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)
             r = r.join(hubs, [*k, "src"], "left").select(*k, "src", "rank", F.explode(copies).alias("piece"))
-        on = ["part"] if modulo else [*k, "piece"] if hubs is not None else k
+        on = [*k, *(["part"] if modulo or grid else ["piece"] if hubs is not None else [])]
         joined = laid.join(r, [*on, "src"], "inner")
         extra = [F.max("tele").alias("tele")] if k else []
         summed = joined.groupBy(*k, F.col("dst").alias("id")).agg(

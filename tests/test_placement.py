@@ -48,17 +48,19 @@ def hub_graph(spark):
     return spark.createDataFrame([(g, a, b) for g in ("x", "y") for a, b in edges], "g string, src long, dst long")
 
 
-def test_hub_is_split_and_ranks_stay(spark, capsys):
+def test_hub_is_split_and_ranks_stay(spark):
     edges = hub_graph(spark)
     hubs = layout.split_hubs(transitions(edges, ["g"]), 8, ["g"])
     assert sorted((r["g"], r["src"]) for r in hubs.collect()) == [("x", 0), ("y", 0)]
     assert layout.split_hubs(transitions(edges.where("src > 0")), 8) is None
     for keys in ([], ["g"]):
         options = {"keys": keys, "max_iter": 6, "tol": None, "trace": False}
-        split, plain = (pagerank(edges, strategy=s, num_partitions=8, **options).ranks for s in ("partitioned", "shuffle"))
-        both = split.join(plain.withColumnRenamed("rank", "other"), [*keys, "id"], "full").collect()
-        assert len(both) == plain.count()
-        assert all(math.isclose(r["rank"], r["other"], rel_tol=1e-9) for r in both)
+        plain = pagerank(edges, strategy="shuffle", **options).ranks.withColumnRenamed("rank", "other")
+        for placement in ("hash", "grid"):
+            split = pagerank(edges, placement=placement, num_partitions=9, **options).ranks
+            both = split.join(plain, [*keys, "id"], "full").collect()
+            assert len(both) == plain.count()
+            assert all(math.isclose(r["rank"], r["other"], rel_tol=1e-9) for r in both)
 
 
 def test_links_of_a_hub_fill_several_partitions(spark):
@@ -66,3 +68,14 @@ def test_links_of_a_hub_fill_several_partitions(spark):
     laid = layout.place_by_source(links, 8, layout.split_hubs(links, 8))
     of_hub = laid.where("src = 0").groupBy(F.spark_partition_id()).count().collect()
     assert len(of_hub) > 1
+
+
+def test_each_part_of_the_grid_needs_one_slice_of_the_ranks(spark):
+    links = transitions(hub_graph(spark).where("g = 'x'")).select("src", "dst", "p")
+    at = F.spark_partition_id().alias("at")
+    of_links = {r["at"]: set(r["ids"]) for r in layout.links_in_grid(links, 3).groupBy(at).agg(F.collect_set("src").alias("ids")).collect()}
+    ranks = links.select("src").distinct()
+    of_ranks = {r["at"]: set(r["ids"]) for r in layout.ranks_in_grid(ranks, 3).groupBy(at).agg(F.collect_set("src").alias("ids")).collect()}
+    assert sum(0 in ids for ids in of_links.values()) == 3
+    assert all(ids <= of_ranks[part] for part, ids in of_links.items())
+    assert all(len(ids) < ranks.count() / 2 for ids in of_ranks.values())
