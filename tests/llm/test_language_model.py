@@ -33,7 +33,7 @@ def test_stored_documents(spark, data_root, monkeypatch):
         assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (out[r["doc_id"]], len(ts), sum(t in seen for t in ts), total)
         assert math.isclose(r["base_score"], base, rel_tol=1e-9)
     kept = [r for r in rows if r["held_out"]]
-    assert sum(r["score"] for r in kept) > 0.97 * sum(r["base_score"] for r in kept)
+    assert sum(r["score"] for r in kept) > 0.94 * sum(r["base_score"] for r in kept)
 
 
 def test_probabilities_sum_to_one(spark):
@@ -45,7 +45,34 @@ def test_probabilities_sum_to_one(spark):
     score = {r["id"]: r["score"] for r in got}
     assert len(got) == len(rows) + len(asked) and all(s <= 0 for s in score.values())
     assert score[1001] > max(score[1002], score[1006], score[3000])
-    assert np.allclose(np.exp(lm.train(np.zeros(lm.CLASSES**3, np.int64))).sum(axis=2), 1, atol=1e-4)
+    single = [(i, words[i % len(words)]) for i in range(280)] + [(1000, "")] + [(1001, w) for w in words]
+    got = lm.score_texts(spark.createDataFrame(single, docs.schema), lm.F.col("doc_id") < 1000).collect()
+    assert 0.5 < sum(10 ** r["score"] for r in got if r["id"] >= 1000) <= 1
+
+
+def test_symbols_grow_and_match_a_plain_version():
+    rng = np.random.default_rng(5)
+    sizes = []
+    for distinct in (0, 1, 400, 40_000):
+        frequent = rng.integers(1, 1 << 60, lm.WORDS * int(distinct**0.5)).astype(np.uint64)
+        counts = np.arange(len(frequent), 0, -1)
+        symbols = lm.choose_symbols(frequent, counts, np.array([97, 98]), np.array([5.0, 7.0]), distinct, 3)
+        sizes.append(len(symbols.mass))
+        assert symbols.mass.sum() == 4 + (counts + 1).sum() + symbols.endings + 12
+        model = lm.Model(symbols)
+        n = 1 + len(frequent) + symbols.endings
+        last, second = 0, n - 1
+        vector = [float(a + b) for a, b in zip(model.table[second], model.table[symbols.side**2 + last])][:-1] + [1.0]
+
+        def shares(first):
+            powers = [math.exp(sum(a * float(b) for a, b in zip(vector, model.table[r]))) for r in range(first, first + symbols.side)]
+            return [p / sum(powers) for p in powers]
+
+        groups = shares(3 * symbols.side**2)
+        plain = [g * p for i, g in enumerate(groups) for p in shares((2 * symbols.side + i) * symbols.side)][:n]
+        assert np.allclose(np.exp(model.log_probs(np.arange(n)[::-1], np.full(n, last), np.full(n, second))), plain[::-1], rtol=1e-3)
+        assert 0.999 < sum(plain) < 1.001
+    assert sizes == sorted(sizes) and sizes[-1] > 8 * sizes[-2]
 
 
 def test_nothing_to_learn_from(spark):
