@@ -140,10 +140,14 @@ class Trainer:
         pull = np.zeros_like(context)
         for tokens, rows, choice, noise in self.model.levels(label):
             choices, drawn = self.model.table[rows], NOISE * noise
-            real = 1 / (1 + np.exp(np.log(drawn) - context[tokens] @ choices.T))
-            push = -drawn * real
+            # In place: these are the largest arrays of a step.
+            push = context[tokens] @ choices.T
+            np.exp(np.subtract(np.log(drawn), push, out=push), out=push)
+            push += 1
             at = np.arange(len(choice)), choice
-            push[at] += 1 - real[at]
+            real = 1 / push[at]
+            np.divide(-drawn, push, out=push)
+            push[at] += 1 - real
             pull[tokens] += push @ choices
             self.move(rows, push.T @ context[tokens])
         pull[:, -1] = 0
