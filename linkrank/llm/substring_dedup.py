@@ -12,7 +12,6 @@ are hashed in full only around anchors that were seen twice.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -110,11 +109,7 @@ def without_repeats(window: int):
                 n = len(chunk.bounds) - 1
                 count = np.bincount(words.text, minlength=n)
                 gone = np.bincount(words.text[~stays], minlength=n)
-                first = np.concatenate(([0], np.cumsum(count)))
-                data = chunk.data.tobytes()
-                for i in range(n):
-                    own = data[chunk.bounds[i] : chunk.bounds[i + 1]].split()
-                    kept.append(b" ".join(compress(own, stays[first[i] : first[i + 1]].tolist()) if gone[i] else own))
+                kept += ta.joined(chunk, words, stays)
                 total.append(count)
                 removed.append(gone)
             if kept:

@@ -27,7 +27,7 @@ from linkrank.llm.runs import Run
 from linkrank.sources.tables import read_table
 
 WIDTH = 100
-#: Low bits of a sliding minimum hold the place it comes from.
+#: Low bits of a sliding minimum hold the place in the chunk that it comes from.
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -108,7 +108,7 @@ def sort_suffixes(data: np.ndarray, prefix: np.ndarray, start: np.ndarray, width
 
 
 def _spans(column: pa.Array, chunk: ta.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lists of (start, size) by row: row, start and size of each."""
+    """Lists of (start, size) by row: text of the chunk, start in the whole text and size of each."""
     lists = column.slice(chunk.first, len(chunk.bounds) - 1)
     row = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
     flat = lists.flatten()
@@ -121,7 +121,7 @@ def anchor_places(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = ta.unsigned(batch.column(0))
-            for chunk in ta.chunks(batch.column(1)):
+            for chunk in ta.pieces(batch.column(1), width - 1):
                 anchor, text, _, _ = segments(chunk, _prefix(chunk), width)
                 yield pa.record_batch([ta.signed(anchor), ta.signed(keys[chunk.first + text])], ["hash", "key"])
 
@@ -133,7 +133,7 @@ def segment_places(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in ta.chunks(batch.column(2)):
+            for chunk in ta.pieces(batch.column(2), width - 1):
                 prefix = _prefix(chunk)
                 anchor, text, start, size = segments(chunk, prefix, width)
                 known = ta.unsigned(batch.column(3).slice(chunk.first, len(chunk.bounds) - 1).flatten())
@@ -141,7 +141,7 @@ def segment_places(width: int):
                 anchor, text, start, size = anchor[some], text[some], start[some], size[some]
                 whole = ta.span_hashes(prefix, start, start + size + width - 1)
                 row = pa.array(chunk.first + text)
-                columns = [ta.signed(anchor), ta.signed(whole), batch.column(1).take(row), batch.column(0).take(row), pa.array(start - chunk.bounds[text]), pa.array(size)]
+                columns = [ta.signed(anchor), ta.signed(whole), batch.column(1).take(row), batch.column(0).take(row), pa.array(start - chunk.bounds[text] + chunk.offset), pa.array(size)]
                 yield pa.record_batch(columns, ["anchor", "segment", "id", "key", "start", "size"])
 
     return run
@@ -154,8 +154,12 @@ def string_places(width: int):
         for batch in batches:
             keys = batch.column(0).to_numpy()
             last, ids = batch.column(1).is_null().to_numpy(zero_copy_only=False), pc.fill_null(batch.column(1), 0).to_numpy()
-            for chunk in ta.chunks(batch.column(2)):
+            for chunk in ta.pieces(batch.column(2), width - 1):
                 text, first, size = _spans(batch.column(3), chunk)
+                first, last_start = first - chunk.offset, np.diff(chunk.bounds)[text] - width
+                first, size = np.maximum(first, 0), np.minimum(first + size - 1, last_start) - np.maximum(first, 0) + 1
+                inside = size > 0
+                text, first, size = text[inside], first[inside], size[inside]
                 start = np.repeat(first + chunk.bounds[text], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 text = np.repeat(text, size)
                 row = chunk.first + text
@@ -170,7 +174,7 @@ def string_places(width: int):
                 repeated = np.zeros(len(start), bool)
                 repeated[order[equal]] = True
                 row = pa.array(chunk.first + text)
-                columns = [ta.signed(ta.span_hashes(prefix, start, start + width)), batch.column(1).take(row), batch.column(0).take(row), pa.array(start - chunk.bounds[text]), pa.array(repeated)]
+                columns = [ta.signed(ta.span_hashes(prefix, start, start + width)), batch.column(1).take(row), batch.column(0).take(row), pa.array(start - chunk.bounds[text] + chunk.offset), pa.array(repeated)]
                 yield pa.record_batch(columns, ["string", "id", "key", "start", "repeated"])
 
     return run
@@ -184,14 +188,14 @@ def without_spans(width: int):
             columns = [[], [], [], []]
             for chunk in ta.chunks(batch.column(1)):
                 text, start, size = _spans(batch.column(2), chunk)
-                change = np.zeros(len(chunk.data) + 1, np.int64)
+                change = np.zeros(len(chunk.data) + 1, np.int32)
                 np.add.at(change, start + chunk.bounds[text], 1)
                 np.add.at(change, start + chunk.bounds[text] + size + width - 1, -1)
-                gone = np.cumsum(change[:-1]) > 0
+                gone = np.cumsum(change[:-1], out=change[:-1]) > 0
                 opens = gone & ~np.insert(gone[:-1], 0, False) if len(gone) else gone
                 inner = chunk.bounds[:-1][chunk.bounds[:-1] < len(gone)]
                 opens[inner] = gone[inner]
-                removed, runs = (np.diff(np.concatenate(([0], np.cumsum(x)))[chunk.bounds]) for x in (gone, opens))
+                removed, runs = (np.array([np.count_nonzero(x[a:b]) for a, b in zip(chunk.bounds, chunk.bounds[1:])]) for x in (gone, opens))
                 bytes_ = np.diff(chunk.bounds)
                 left = chunk.data[~gone].tobytes()
                 ends = np.cumsum(bytes_ - removed)

@@ -63,3 +63,11 @@ def test_null_ids_keep_one_copy_of_a_shared_passage(spark):
     ordered = [r["text"] for r in docs.orderBy(F.xxhash64("doc_id", "text")).collect()]
     got = {r["text"]: (*r[1:4], bytes(r[4])) for r in sd.remove_earlier_strings(docs.coalesce(1)).selectExpr("row.text", "n_bytes", "n_removed", "n_spans", "kept").collect()}
     assert [got[t] for t in ordered] == expected(ordered, sd.WIDTH)
+
+
+def test_repeats_across_the_pieces_of_a_long_text(spark):
+    rng = np.random.default_rng(8)
+    passage, *fill = ("".join(map(chr, rng.integers(97, 123, n))) for n in (3000, ta.CHUNK_BYTES - 1500, 40_000, 500))
+    texts = [passage[500:1200], fill[0] + passage + fill[1] + passage[200:] + fill[2], "y" * 90 + passage[:1700]]
+    got = sd.remove_earlier_strings(documents(spark, texts)).selectExpr("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
+    assert [(*r[1:4], bytes(r[4])) for r in sorted(got, key=lambda r: r[0])] == expected(texts, sd.WIDTH)
