@@ -22,8 +22,6 @@ MOST_COPIES = 2
 TOLERANCE = 1e-9
 #: Draws of a source fall into so many bins; a fill grants whole bins.
 BINS = 1 << 16
-#: Times that a source's missing words are filled up with ever smaller documents.
-FILLS = 3
 
 
 def word_count(text: Column) -> Column:
@@ -106,7 +104,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def tilted(table: DataFrame) -> DataFrame:
         """Add whole copies that are certain, and the bin in which a further one is drawn."""
         table = table.join(tilts, table["source"].eqNullSafe(tilts["of"]))
-        copies = F.when(F.col("full"), F.lit(float(MOST_COPIES))).when(F.col("size") == 0, 1.0).otherwise(rate(F.col("tilt"), F.col("size"), F.col("mean")))
+        copies = F.when(F.col("size") == 0, 1.0).when(F.col("full"), F.lit(float(MOST_COPIES))).otherwise(rate(F.col("tilt"), F.col("size"), F.col("mean")))
         table = table.withColumn("sure", F.floor(copies)).withColumn("part", copies - F.col("sure"))
         draw = (F.pmod(F.xxhash64("draw", F.lit(7)), F.lit(1 << 30)) + 0.5) / (1 << 30)
         return table.withColumn("bin", F.when(F.col("part") > 0, F.floor(BINS * draw / (draw + F.col("part"))).cast("int")).otherwise(BINS))
@@ -115,8 +113,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     state = drawn.groupBy("of", "target").agg(F.sum(F.col("sure") * F.col("size")).alias("certain"))
     no_rules = F.expr("CAST(array() AS array<struct<room: double, cut: int>>)")
     state = run.keep(state.select("of", (F.col("target") - F.col("certain")).alias("room"), no_rules.alias("rules")))
-    for _ in range(FILLS):
+    gains = True
+    while gains:
         state = run.keep(_fill(drawn, state))
+        gains = not state.filter("element_at(rules, -1).cut >= 0").isEmpty()
 
     state = state.select(F.col("of").alias("rules_of"), "rules")
     out = tilted(rows)
@@ -133,8 +133,9 @@ def _added() -> Column:
 def _fill(drawn: DataFrame, state: DataFrame) -> DataFrame:
     """Grant further copies in the order of the draws while they fit the words a source still lacks.
 
-    What is left is less than the next document, so a later fill goes on with
-    the documents that are small enough.
+    What is left is less than the next bin, so a later fill goes on with the
+    documents that are small enough.  A source that gains nothing more gets a
+    rule that grants nothing.
     """
     waiting = drawn.drop("target").withColumnRenamed("of", "own")
     waiting = waiting.join(state, waiting["own"].eqNullSafe(state["of"])).filter(f"bin < {BINS} AND size <= room").filter(~_added())
