@@ -95,7 +95,7 @@ def item_hits(items: list[tuple[int | None, str]]):
                         tried.add((n, start))
                         if text.startswith(item, max(start, 0)):
                             best[n] = 0
-                        elif n not in best and (edits := distance_within(item, text[max(start - most, 0) : start + len(item) + most], most)) is not None:
+                        elif (fewer := best.get(n, most + 1) - 1) and (edits := distance_within(item, text[max(start - fewer, 0) : start + len(item) + fewer], fewer)) is not None:
                             best[n] = edits
                 rows += [(row, items[n][0], edits) for n, edits in best.items()]
             if rows:
@@ -122,7 +122,8 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item (item_id, text) that it contains.
 
-    Returns ``doc_id``, ``item_id`` and ``edits``, at most one in twenty bytes.
+    Returns ``doc_id``, ``item_id`` and ``edits``, the fewest that turn the item
+    into some passage of the document, at most one in twenty bytes.
     Case, ASCII punctuation and spacing do not matter.  Null and empty texts
     contain nothing, and items below twenty bytes count where they stand
     unchanged as whole words.  Rows that repeat give repeated pairs.  Any number of items is searched for, in blocks
