@@ -1,7 +1,7 @@
 """Score texts for toxicity with a weighted lexicon.
 
-Texts are folded first: look-alike letters and digit substitutions become
-plain letters, so a disguised word matches its entry.  Entries are whole words
+Texts are folded first: accented, styled and look-alike letters and digit
+substitutions become plain letters, and invisible signs go, so a disguised word matches its entry.  Entries are whole words
 or word stems that stand out in labelled toxic texts; an Aho-Corasick
 automaton finds all of them in one pass.  The weights that match, less those
 inside exception phrases, are divided by a measure of the text's length.
@@ -10,6 +10,8 @@ inside exception phrases, are divided by a measure of the text's length.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from linkrank.sources.tables import read_table
 
-#: Letters of other scripts that look like Latin ones.
+#: Letters that look like Latin ones and are no variants of them.
 LOOK_ALIKES = {
-    "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ѕ": "s", "ј": "j", "т": "t", "м": "m", "н": "h", "к": "k", "в": "b",
-    "А": "a", "Е": "e", "О": "o", "Р": "p", "С": "c", "Т": "t", "Х": "x", "М": "m", "Н": "h", "К": "k", "В": "b", "І": "i",
-    "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u",
-} | {chr(0xFF41 + i): chr(97 + i) for i in range(26)} | {chr(0xFF21 + i): chr(97 + i) for i in range(26)}
+    "а": "a", "в": "b", "е": "e", "і": "i", "ј": "j", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "ѕ": "s", "т": "t", "у": "y", "х": "x",
+    "А": "a", "В": "b", "Е": "e", "І": "i", "Ј": "j", "К": "k", "М": "m", "Н": "h", "О": "o", "Р": "p", "С": "c", "Ѕ": "s", "Т": "t", "У": "y", "Х": "x",
+    "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
+    "Α": "a", "Β": "b", "Ε": "e", "Ζ": "z", "Η": "h", "Ι": "i", "Κ": "k", "Μ": "m", "Ν": "n", "Ο": "o", "Ρ": "p", "Τ": "t", "Υ": "y", "Χ": "x",
+    "ı": "i", "ł": "l", "Ł": "l", "ø": "o", "Ø": "o", "đ": "d", "Đ": "d",
+}
 #: Digits and signs written for letters.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 #: Harmless phrases that hold a word of abuse.
@@ -41,6 +45,8 @@ ENTRIES = 2000
 #: Labelled documents to learn from at most, picked by a hash of their ids.
 LABELLED = 30_000
 
+#: Accents, once they are apart from their letters, and signs that take no room.
+_UNSEEN = re.compile("[\u0300-\u036F\u00AD\u200B-\u200F\u2060-\u2064\uFE00-\uFE0F\uFEFF]+")
 _ALIKE = [(k.encode(), v.encode()) for k, v in LOOK_ALIKES.items()]
 _PLAIN = bytes(ord(STAND_INS.get(c, c.lower() if c.isalnum() or i > 127 else " ")) if i < 128 else i for i, c in enumerate(map(chr, range(256))))
 
@@ -54,7 +60,10 @@ class Lexicon(NamedTuple):
 
 def fold(text: str | None) -> str:
     """Folded text, one character per UTF-8 byte, words apart by spaces."""
-    data = (text or "").encode()
+    text = text or ""
+    if not text.isascii():
+        text = _UNSEEN.sub("", unicodedata.normalize("NFKD", text))
+    data = text.encode()
     if not data.isascii():
         for alike, plain in _ALIKE:
             if alike in data:
