@@ -2,15 +2,18 @@
 
 Short overlapping windows slide over the word pairs of a text.  Each window
 and each notice template has one MinHash value per band; a window that equals
-a template in any band retrieves it, and the template counts as present when
-all of its word pairs stand in order around the window.  A license has a
-template for each usual wording and for telling passages of its text.  Windows are so short that a
-whole notice shares half of its pairs with some window: twelve bands then miss
-it in one of four thousand cases at most, longer notices far less often.
+a template in any band retrieves it.  A short wording counts as present when
+all of its word pairs stand in order around the window, since one word can
+make it another license.  A passage of a license text counts when three
+quarters of its telling word pairs stand there, so changed words do not hide
+it.  Windows are so short that a whole notice shares half of its pairs with
+some window: twelve bands then miss it in one of four thousand cases at most,
+longer notices far less often.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -21,6 +24,10 @@ from linkrank.sources.tables import read_table
 BANDS = 12
 #: Word pairs of a window, and from one window to the next.
 WINDOW, STEP = 4, 2
+#: Share of a passage's word pairs that must stand in a text.
+CONTAINED = 0.75
+#: Letters of both words from which a pair tells a passage from other prose.
+TELLING = 9
 
 #: License notices as their authors ask for them to be written, by SPDX name.
 NOTICES = {
@@ -44,7 +51,7 @@ NOTICES = {
 WORDINGS = {
     "AGPL-3.0": ["GNU Affero General Public License version 3", "GNU Affero General Public License v3", "GNU AGPL v3", "under the AGPLv3", "licensed under AGPLv3",
                  "GNU Affero General Public License as published by the Free Software Foundation, either version 3"],
-    "Apache-2.0": ["Apache License, Version 2", "Apache License 2.0", "Apache License v2", "Apache 2.0 License", "under Apache 2.0", "under the Apache 2.0"],
+    "Apache-2.0": ["Apache License, Version 2", "Apache License 2.0", "Apache License v2", "Apache 2.0 License", "Apache Software License 2.0", "Apache Software License, Version 2.0", "under Apache 2.0", "under the Apache 2.0"],
     "BSD": ["Redistribution and use in source and binary forms", "under the BSD License", "under a BSD license"],
     "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License", "Revised BSD License",
@@ -58,9 +65,9 @@ WORDINGS = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0", "creativecommons.org/licenses/by-sa/4.0"],
     "CC0-1.0": ["CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"],
     "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2", "Eclipse Public License v 2.0", "Eclipse Public License version 2.0"],
-    "GPL-2.0": ["GNU General Public License version 2", "GNU General Public License v2", "GNU GPL v2", "GNU GPL version 2", "under the GPLv2", "licensed under GPLv2",
+    "GPL-2.0": ["GNU General Public License version 2", "GNU General Public License v2", "General Public License (GPL) version 2", "GNU GPL v2", "GNU GPL version 2", "under the GPLv2", "licensed under GPLv2",
                 "GNU General Public License as published by the Free Software Foundation; either version 2", "GNU General Public License as published by the Free Software Foundation; version 2"],
-    "GPL-3.0": ["GNU General Public License version 3", "GNU General Public License v3", "GNU GPL v3", "GNU GPL version 3", "under the GPLv3", "licensed under GPLv3",
+    "GPL-3.0": ["GNU General Public License version 3", "GNU General Public License v3", "General Public License (GPL) version 3", "GNU GPL v3", "GNU GPL version 3", "under the GPLv3", "licensed under GPLv3",
                 "GNU General Public License as published by the Free Software Foundation, either version 3", "GNU General Public License as published by the Free Software Foundation, version 3"],
     "ISC": ["under the ISC License", "with or without fee is hereby granted, provided that the above copyright notice"],
     "LGPL-2.1": ["GNU Lesser General Public License version 2.1", "GNU Lesser General Public License v2.1", "GNU LGPL v2.1",
@@ -73,6 +80,27 @@ WORDINGS = {
     "reserved": ["All rights are reserved", "Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados"],
 }
 
+#: Passages of license texts, long enough that no other license shares most of one.
+PASSAGES = {
+    "Apache-2.0": """you may not use this file except in compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under
+        the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the
+        License for the specific language governing permissions and limitations under the License.""",
+    "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+        disclaimer. Redistributions in binary form must reproduce the above copyright notice""",
+    "BSL-1.0": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying
+        documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software,
+        and to prepare derivative works of the Software""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided
+        that the above copyright notice and this permission notice appear in all copies.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+        (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software""",
+    "Unlicense": """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
+        compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
+}
+
 
 def _templates() -> dict[str, list[str]]:
     tags = {k: [f"SPDX-License-Identifier: {k}"] for k in WORDINGS if k not in ("BSD", "reserved")}
@@ -105,12 +133,25 @@ def least(pairs: Column, band: int) -> Column:
     return F.transform(pairs, lambda p: F.xxhash64(p, F.lit(band)))
 
 
-def notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
-    """The wordings of all notices as rows (license, template, band, least)."""
-    rows = [(k, v) for k, wordings in sorted(notices.items()) for v in wordings]
-    table = spark.range(1).select(F.inline(F.array(*(F.struct(F.lit(k).alias("license"), F.lit(v).alias("notice")) for k, v in rows)))).select("license", word_pairs(F.col("notice")).alias("template")).filter("size(template) > 0")
+def notice_table(spark: SparkSession, notices: dict[str, list[str]], passages: dict[str, str]) -> DataFrame:
+    """All templates as rows (license, template, whole, reach, band, least).
+
+    ``whole`` marks wordings, which must stand in a text as they are; ``reach``
+    is the length in word pairs.  A passage is known by its telling pairs only.
+    """
+
+    def row(license: str, text: str, template: Column, whole: bool) -> Column:
+        return F.struct(F.lit(license).alias("license"), template.alias("template"), F.lit(whole).alias("whole"), F.size(word_pairs(F.lit(text))).alias("reach"))
+
+    def telling(passage: str) -> Column:
+        words = re.findall("[a-z0-9]+", passage.lower())
+        return F.array_distinct(F.flatten(F.array(*(word_pairs(F.lit(f"{a} {b}")) for a, b in zip(words, words[1:]) if len(a + b) >= TELLING))))
+
+    rows = [row(k, v, word_pairs(F.lit(v)), True) for k, wordings in sorted(notices.items()) for v in wordings]
+    rows += [row(k, v, telling(v), False) for k, v in sorted(passages.items())]
+    table = spark.range(1).select(F.inline(F.array(*rows))).filter("size(template) > 0")
     values = F.array(*(F.array_min(least(F.col("template"), b)) for b in range(BANDS)))
-    return table.select("license", "template", F.posexplode(values).alias("band", "least"))
+    return table.select("*", F.posexplode(values).alias("band", "least"))
 
 
 def retrieved(pairs: Column, known: Column, wanted: Column, reach: int) -> Column:
@@ -138,25 +179,28 @@ def retrieved(pairs: Column, known: Column, wanted: Column, reach: int) -> Colum
     return _let(pairs, hits)
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = TEMPLATES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = TEMPLATES, passages: dict[str, str] = PASSAGES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Name the licenses whose notices stand in each text.
 
     Returns one row per input row: ``row`` (the input row as a struct) and
     ``licenses``, the sorted names, empty for null and empty texts.  Notices
-    need two words or more; each may have several wordings.  Rows that repeat an id and its text get the same
-    names.
+    need two words or more; each may have several wordings.  ``passages`` are
+    found with some of their words changed.  Rows that repeat an id and its text
+    get the same names.
     """
-    table = notice_table(docs.sparkSession, notices)
+    table = notice_table(docs.sparkSession, notices, passages)
     entries = table.collect()
+    table = docs.sparkSession.createDataFrame(entries, table.schema)
     known = F.array(*map(F.lit, sorted({p for r in entries for p in r["template"]})))
     wanted = F.array(*(F.array(*map(F.lit, sorted({r["least"] for r in entries if r["band"] == b}))) for b in range(BANDS)))
-    reach = max(len(r["template"]) for r in entries)
+    reach = max(r["reach"] for r in entries)
 
     docs = keyed(docs, id_col, text_col)
     texts = docs.select("key", word_pairs(F.col("text")).alias("pairs")).filter("size(pairs) > 0")
     hits = texts.select("key", F.explode(retrieved(F.col("pairs"), known, wanted, reach)).alias("hit")).select("key", "hit.*")
     inside = F.exists(F.sequence(F.lit(1), F.size("around")), lambda s: F.slice("around", s, F.size("template")) == F.col("template"))
-    found = hits.join(table, ["band", "least"]).filter(inside).groupBy("key").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
+    mostly = F.size(F.array_intersect("around", "template")) >= CONTAINED * F.size("template")
+    found = hits.join(table, ["band", "least"]).filter(F.when(F.col("whole"), inside).otherwise(mostly)).groupBy("key").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
     none = F.expr("CAST(array() AS array<string>)")
     return docs.select("key", "row").join(found, "key", "left").select("row", F.coalesce("licenses", none).alias("licenses"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import defaultdict
 
 from linkrank.llm import chat_format, license_scan, source_mixing
@@ -35,6 +36,7 @@ def test_mix_meets_targets(spark):
     assert sorted(map(str, first)) == sorted(map(str, again)) and len(first) == len(rows)
     sizes, taken, target = defaultdict(int), defaultdict(int), {}
     for r in first:
+        assert r["size"] or r["copies"] == 1
         assert 0 <= r["copies"] <= 2 and r["taken"] == r["copies"] * r["size"]
         sizes[r["source"]] += r["size"]
         taken[r["source"]] += r["taken"]
@@ -117,3 +119,25 @@ def test_usual_wordings_and_license_texts(spark):
     texts = list(wanted)
     got = {r["text"]: r["licenses"] for r in license_scan.scan_licenses(documents(spark, texts)).selectExpr("row.text", "licenses").collect()}
     assert got == wanted
+
+
+def telling_pairs(text):
+    words = re.findall("[a-z0-9]+", text.lower())
+    return {(a, b) for a, b in zip(words, words[1:]) if len(a + b) >= license_scan.TELLING}
+
+
+def test_license_texts_with_changed_words(spark):
+    rng = random.Random(2)
+    texts = ["Permission is hereby granted to any person who asks for the rights to use the library", "the License and the Software of this list"]
+    for passage in license_scan.PASSAGES.values():
+        for changes in (0, 1, 2, 3, 4, 12):
+            words = passage.split()
+            for at in rng.sample(range(len(words)), changes):
+                words[at] = rng.choice(["individual", "program", "zzz"])
+            texts.append(" ".join(f"w{rng.randrange(500)}" for _ in range(50)) + " " + " ".join(words) + " and so on")
+    passages = {k: telling_pairs(v) for k, v in license_scan.PASSAGES.items()}
+    wanted = [sorted(k for k, v in passages.items() if len(v & telling_pairs(t)) >= license_scan.CONTAINED * len(v)) for t in texts]
+    assert sum(map(len, wanted)) >= 4 * len(passages) and wanted[:2] == [[], []]
+    notices = {"none": ["no such wording at all"]}
+    got = {r["doc_id"]: r["licenses"] for r in license_scan.scan_licenses(documents(spark, texts), notices).selectExpr("row.doc_id", "licenses").collect()}
+    assert [got[i] for i in range(len(texts))] == wanted
