@@ -48,20 +48,50 @@ def _count_down(routes: DataFrame, cut: DataFrame, left: DataFrame | None, keys:
     return found
 
 
-def cut_off(routes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def cut_off(routes: DataFrame, keys: Sequence[str] = (), graphs: str | None = None) -> DataFrame:
     """Vertices from which every way ends at a dead end: ``(keys..., id, round)``.
 
     Round 1 holds the dead ends themselves, the next one the vertices that only
     lead there, and so on; these are what repeated pruning of dead ends removes.
     A self-loop is a way that stays.
+
+    Many graphs that share most of their routes can be given as one: ``graphs``
+    names a BIGINT column whose bits say in which of them a route exists.  The
+    result then has that column too, for the graphs where the vertex is cut off
+    in that round.
     """
     checkpoint_dir(routes.sparkSession)
+    if graphs:
+        return _cut_off_in_many(routes, list(keys), graphs)
     routes = _with_ways(routes, keys)
     sources = routes.select(*keys, F.col("src").alias("dst")).distinct()
     dead = routes.select(*keys, "dst").distinct().join(sources, [*keys, "dst"], "left_anti")
     return _count_down(routes, dead.select(*keys, F.col("dst").alias("id")), None, keys, keys)
 
 
+def _cut_off_in_many(routes: DataFrame, k: list[str], graphs: str) -> DataFrame:
+    """:func:`cut_off` for graphs that are bits of a number; each round reads every route once for all of them."""
+    routes = routes.select(*k, "src", "dst", F.col(graphs).alias("open")).checkpoint(eager=True)
+    leaving = F.struct(F.col("src").alias("id"), F.col("open").alias("onward"), "open")
+    arriving = F.struct(F.col("dst").alias("id"), F.lit(0).cast("bigint").alias("onward"), "open")
+    ends = routes.select(*k, F.inline(F.array(leaving, arriving))).groupBy(*k, "id")
+    # In which graphs a vertex can still go on, and in which it no longer can since this round.
+    state = ends.agg(F.bit_or("onward").alias("onward"), F.bit_or("open").alias("all"))
+    state = state.select(*k, "id", "onward", F.expr("all & ~onward").alias("cut")).checkpoint(eager=True)
+    found, step = [], 1
+    while not state.where("cut != 0").isEmpty():
+        found.append(state.where("cut != 0").select(*k, "id", F.lit(step).alias("round"), F.col("cut").alias(graphs)))
+        step += 1
+        ways = routes.join(state.select(*k, F.col("id").alias("dst"), "onward"), [*k, "dst"]).groupBy(*k, F.col("src").alias("id"))
+        ways = ways.agg(F.bit_or(F.expr("open & onward")).alias("ways"))
+        both = state.join(ways, [*k, "id"], "left").withColumn("ways", F.coalesce("ways", F.lit(0).cast("bigint")))
+        state = both.select(*k, "id", F.col("ways").alias("onward"), F.expr("onward & ~ways").alias("cut")).checkpoint(eager=True)
+    out = state.where("cut != 0").select(*k, "id", F.lit(step).alias("round"), F.col("cut").alias(graphs))
+    for part in found:
+        out = out.union(part)
+    return out
+
+
 def closure_cascades(routes: DataFrame) -> DataFrame:
     """Every vertex that a single closure strands: ``(closed_id, stranded_id, round)``.
 

@@ -12,6 +12,8 @@ from linkrank.sources.tables import read_table
 from linkrank.workspace import checkpoint_dir
 
 WINDOW_DAYS = 30
+#: Days whose graphs share a number; one more must fit into 63 bits.
+BLOCK = 62
 WEEK = 168 * 3600 * 1_000_000
 
 
@@ -22,17 +24,28 @@ def stranded_spells(edges: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     day and of the ``days - 1`` before it; a vertex is stranded if every way from
     it ends at a dead end.  A spell is a longest run of such days.
 
-    A route counts once a day however many flights it has, and the graphs of all
-    days go through the same rounds, so the work grows with routes and days and
-    not with flights.
+    The graphs of ``BLOCK`` days are bits of one number for each route, so the work
+    grows with the routes of each such block and not with flights or single days,
+    and all days go through the same rounds.
     """
-    flown = edges.select("src", "dst", F.col("fl_date").alias("day")).distinct()
-    last = flown.agg(F.max("day")).first()[0]
-    # A flight keeps its route open until the next one does, or for the whole window.
-    following = F.date_sub(F.lead("day").over(Window.partitionBy("src", "dst").orderBy("day")), 1)
-    until = F.least(F.date_add("day", days - 1), F.lit(last), following)
-    open_routes = flown.withColumn("until", until).select("src", "dst", F.explode(F.sequence("day", "until")).alias("day"))
-    stranded = cut_off(open_routes, ["day"])
+    checkpoint_dir(edges.sparkSession)
+    flown = edges.select("src", "dst", F.unix_date("fl_date").cast("bigint").alias("day"))
+    flown = flown.withColumn("block", F.explode(F.sequence(F.floor(F.col("day") / BLOCK), F.floor((F.col("day") + days - 1) / BLOCK))))
+    starts = F.col("block") * BLOCK
+    first, after = F.greatest("day", starts) - starts, F.least(F.col("day") + days, starts + BLOCK) - starts
+
+    def bits_below(n: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), n.cast("int")) - 1
+
+    # A flight keeps its route open from its day on.
+    open_days = flown.select("block", "src", "dst", "day", (bits_below(after) - bits_below(first)).alias("open"))
+    open_routes = open_days.groupBy("block", "src", "dst").agg(F.bit_or("open").alias("open"), F.max("day").alias("day")).checkpoint(eager=True)
+    last = open_routes.agg(F.max("day")).first()[0]
+    cut = cut_off(open_routes, ["block"], graphs="open")
+    bit = F.explode(F.sequence(F.lit(0), F.lit(BLOCK - 1)))
+    stranded = cut.select("id", "block", "open", bit.alias("bit")).where("getbit(open, bit) = 1")
+    stranded = stranded.select("id", (F.col("block") * BLOCK + F.col("bit")).alias("day")).where(F.col("day") <= F.lit(last))
+    stranded = stranded.select("id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"))
 
     in_order = F.row_number().over(Window.partitionBy("id").orderBy("day"))
     runs = stranded.select("id", "day", F.date_sub("day", in_order).alias("run")).groupBy("id", "run")

@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 
 from linkrank.operators.graph import route_counts
 from linkrank.operators.hubs import hubs_and_authorities
+from linkrank.plans import flight_days
 from linkrank.plans.flight_days import stranded_spells, timetable_ranks
 
 
@@ -36,6 +37,17 @@ def test_spells_match_pruning_each_day(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_spells_do_not_copy_a_route_for_every_day(spark, monkeypatch):
+    rows = []
+    cut_off = flight_days.cut_off
+    monkeypatch.setattr(flight_days, "cut_off", lambda routes, *keys, **more: rows.append(routes.count()) or cut_off(routes, *keys, **more))
+    first = date(2030, 1, 1)
+    edges = [(0, 1, first + timedelta(n)) for n in range(0, 120, 5)]
+    got = stranded_spells(spark.createDataFrame(edges, "src long, dst long, fl_date date"))
+    assert sorted(map(tuple, got.collect())) == [(v, first, first + timedelta(115), 116) for v in (0, 1)]
+    assert rows[0] <= 4
+
+
 def test_timetable_ranks_match_following_each_flight(spark):
     rng = random.Random(5)
     start, week = datetime(2030, 3, 1), timedelta(hours=168)
