@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.workspace import checkpoint_dir
+from linkrank.workspace import checkpoint_dir, partitions_for
+
+ROUNDS = 3
 
 
 def spread_lowest(links: DataFrame, values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -21,20 +24,26 @@ def spread_lowest(links: DataFrame, values: DataFrame, keys: Sequence[str] = ())
 
     ``links`` holds ``(keys..., src, dst)`` and ``values`` a row
     ``(keys..., id, value)`` for every vertex; a null value is none.  Each
-    round moves values one edge further and is checkpointed, so the number of
-    rounds is the longest way that a value has to go, plus one.  The minima are
-    taken in every task before the shuffle, so a hub costs no more than others.
+    round moves values one edge further, so the number of rounds is the longest
+    way that a value has to go, plus at most ``ROUNDS``, after which values are
+    written and compared.  The links are placed once, with a row from each vertex
+    to itself that keeps its own value, and only the minima of every task are
+    shuffled, so a hub costs no more than others and nothing goes to all tasks.
     """
     k = list(keys)
     values = values.select(*k, "id", "value").checkpoint(eager=True)
-    while True:
-        reached = links.join(values.select(*k, F.col("id").alias("dst"), "value"), [*k, "dst"])
-        arriving = reached.where("value IS NOT NULL").select(*k, F.col("src").alias("id"), "value", F.lit(None).cast(values.schema["value"].dataType).alias("own"))
-        both = arriving.unionByName(values.select(*k, "id", "value", F.col("value").alias("own")))
-        after = both.groupBy(*k, "id").agg(F.min("value").alias("value"), F.min("own").alias("own")).checkpoint(eager=True)
-        values = after.select(*k, "id", "value")
-        if after.where("NOT value <=> own").isEmpty():
-            return values
+    laid = links.where("src != dst").select(*k, "src", "dst").union(values.select(*k, F.col("id").alias("src"), F.col("id").alias("dst")))
+    with partitions_for(links.sparkSession, laid.count()) as placed:
+        laid = laid.repartition(placed, *k, "dst").sortWithinPartitions(*k, "dst").persist(StorageLevel.MEMORY_AND_DISK)
+        while True:
+            for _ in range(ROUNDS):
+                reached = laid.join(values.select(*k, F.col("id").alias("dst"), "value").hint("merge"), [*k, "dst"])
+                own = F.when(F.col("src") == F.col("dst"), F.col("value"))
+                values = reached.groupBy(*k, F.col("src").alias("id")).agg(F.min("value").alias("value"), F.min(own).alias("own"))
+            values = values.checkpoint(eager=True)
+            if values.where("NOT value <=> own").isEmpty():
+                laid.unpersist()
+                return values.select(*k, "id", "value")
 
 
 def spider_traps(routes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

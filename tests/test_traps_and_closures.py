@@ -10,7 +10,7 @@ import pytest
 
 from linkrank.operators.closures import closure_cascades
 from linkrank.operators.graph import route_counts, transitions
-from linkrank.operators.traps import spider_traps
+from linkrank.operators.traps import spider_traps, spread_lowest
 from linkrank.plans.restart_ranks import restart_ranks
 
 
@@ -107,3 +107,14 @@ def test_restart_ranks_match_a_loop_per_set(spark):
     got = {(r["name"], r["id"]): r["rank"] for r in restart_ranks(links, rows, "name").collect()}
     assert got.keys() == want.keys()
     assert all(math.isclose(got[x], want[x], rel_tol=1e-9) for x in want)
+
+
+def test_spreading_sends_no_table_to_every_task(spark, monkeypatch):
+    links = spark.createDataFrame([(n, n + 1) for n in range(7)] + [(3, 3)], "src long, dst long")
+    plans, write = [], type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda df, **how: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, **how))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = spread_lowest(links, spark.range(8).selectExpr("id", "-id AS value"))
+    assert {r["id"]: r["value"] for r in got.collect()} == dict.fromkeys(range(8), -7)
+    assert not any("Broadcast" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
