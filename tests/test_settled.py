@@ -6,6 +6,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
+from linkrank.operators import settle
 from linkrank.plans import rank_history
 from linkrank.plans.route_map_graph import journey_ends
 
@@ -76,3 +77,31 @@ def test_journey_ends_match_walking_on(spark):
         for r in ends.values():
             if not r["is_trap"] or r["members"] == 1:
                 assert math.isclose(r["share"], want[name][r["end_id"]], rel_tol=1e-5), (name, r)
+
+
+def test_graphs_with_several_slow_parts_settle_in_few_steps(spark, monkeypatch):
+    """Three pairs that are hardly left, one behind the other: the error has several slow parts."""
+    links = []
+    for graph, stay in (("g", 0.999), ("h", 0.99)):
+        for c in range(3):
+            links += [(graph, v, w, stay / 2) for v in (2 * c, 2 * c + 1) for w in (2 * c, 2 * c + 1)]
+            links.append((graph, 2 * c, (2 * c + 2) % 6, (1 - stay) / 2))
+    base = [(graph, v, 1.0 + v) for graph in "gh" for v in range(6)]
+    want = {(g, v): b for g, v, b in base}
+    for _ in range(60_000):
+        after = {(g, v): b for g, v, b in base}
+        for g, a, b, p in links:
+            after[g, b] += want[g, a] * p
+        want = after
+    cycles = []
+    mix = settle._solve
+
+    def counted(laid, values, *rest):
+        before = type(values).checkpoint
+        monkeypatch.setattr(type(values), "checkpoint", lambda df, **how: cycles.append(df.columns) or before(df, **how))
+        return mix(laid, values, *rest)
+
+    monkeypatch.setattr(settle, "_solve", counted)
+    got = settle.settled(spark.createDataFrame(links, "g string, src long, dst long, p double"), spark.createDataFrame(base, "g string, id long, base double"), ["g"])
+    same({(r["g"], r["id"]): r["value"] for r in got.collect()}, want)
+    assert sum("x0" in columns for columns in cycles) <= 4
