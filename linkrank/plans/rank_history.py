@@ -12,6 +12,8 @@ from linkrank.sources.tables import read_table
 from linkrank.workspace import checkpoint_dir, run_dir
 
 DAMPING = 0.85
+#: Month ends whose graphs share a number.
+MONTHS = 62
 
 
 def route_changes(flights: DataFrame) -> DataFrame:
@@ -32,6 +34,21 @@ def route_changes(flights: DataFrame) -> DataFrame:
     return changes.groupBy("as_of", "src", "dst").agg(F.sum("change").alias("change"))
 
 
+def never_reached_for_long(links: DataFrame) -> DataFrame:
+    """Vertices ``(as_of, id)`` that no endless way leads to at a month end.
+
+    Most routes are there at many month ends, so these are bits of one number a route.
+    """
+    month = (F.year("as_of") * 12 + F.month("as_of") - 1).cast("bigint")
+    known = F.call_function("shiftleft", F.lit(1).cast("bigint"), (month % MONTHS).cast("int"))
+    backwards = links.select(F.floor(month / MONTHS).alias("block"), F.col("dst").alias("src"), F.col("src").alias("dst"), known.alias("known"))
+    backwards = backwards.groupBy("block", "src", "dst").agg(F.bit_or("known").alias("known"))
+    cut = cut_off(backwards, ["block"], graphs="known").select("id", "block", "known", F.explode(F.sequence(F.lit(0), F.lit(MONTHS - 1))).alias("bit"))
+    months = F.col("block") * MONTHS + F.col("bit")
+    as_of = F.make_date(F.floor(months / 12).cast("int"), (months % 12 + 1).cast("int"), F.lit(1))
+    return cut.where("getbit(known, bit) = 1").select(as_of.alias("as_of"), "id")
+
+
 def lasting_graphs(changes: DataFrame, last) -> tuple[DataFrame, DataFrame]:
     """The graph known at each month end up to ``last``, without what drops out of the ranks.
 
@@ -44,7 +61,7 @@ def lasting_graphs(changes: DataFrame, last) -> tuple[DataFrame, DataFrame]:
     onward = changes.select(F.explode(F.sequence("as_of", F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("as_of"), "src", "dst", "change")
     routes = onward.groupBy(*k, "src", "dst").agg(F.sum("change").alias("edges")).where("edges > 0")
     links = transitions_from_routes(routes, k).checkpoint(eager=True)
-    dropped = cut_off(links.select(*k, F.col("dst").alias("src"), F.col("src").alias("dst")), k).select(*k, "id").checkpoint(eager=True)
+    dropped = never_reached_for_long(links).checkpoint(eager=True)
     seeds = links.select(*k, "src").distinct().groupBy(*k).agg((F.lit(1 - DAMPING) / F.count("*")).alias("base"))
     fed = links.select(*k, F.col("dst").alias("id")).distinct().join(dropped, [*k, "id"], "left_anti").join(seeds, k)
     lasting = links.join(dropped.withColumnRenamed("id", "src"), [*k, "src"], "left_anti")
