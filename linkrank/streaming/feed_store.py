@@ -5,10 +5,10 @@ The store keeps, under one root folder:
 * ``current/v=N/month=M`` -- the latest delivery of each flight of month ``M``,
                          as of batch ``N``.  Deliveries arrive close to their
                          flight day, so a batch writes new folders for the few
-                         months it touches, not for the whole table.  Should a
-                         correction ever move a flight to another month, its
-                         old row can stay behind in the old month; readers keep
-                         the latest version per flight, so it never shows.
+                         months it touches, not for the whole table.  A flight
+                         stands in one folder only: one that a correction moves
+                         to another month leaves its old month with the same
+                         batch.  Readers therefore take the rows as they are.
 * ``changes/batch=N`` -- per batch, the flights whose latest version changed,
                          with the old and new edge and month.
 * ``routes/v=N``      -- flights per ``(month, src, dst)`` after batch ``N``:
@@ -33,12 +33,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkrank import storage
-from linkrank.sources.flights import FLIGHT_COLUMNS, latest_deliveries
+from linkrank.sources.flights import FLIGHT_COLUMNS
 from linkrank.streaming.schemas import FLIGHTS_SCHEMA
 
-CHANGE_COLUMNS = ["flight_id", "old_src", "old_dst", "old_month", "new_src", "new_dst", "new_month"]
+CHANGES_SCHEMA = "flight_id bigint, old_src bigint, old_dst bigint, old_month date, new_src bigint, new_dst bigint, new_month date"
 
 
 @dataclass
@@ -88,7 +89,7 @@ class FlightFeedStore:
 
     def current(self) -> DataFrame:
         """One row per flight: its latest delivery, all columns."""
-        return self._latest(self._stored(self._month_folders(self.latest_version()).values()))
+        return self._stored(self._month_folders(self.latest_version()).values())
 
     def replaced_folders(self) -> list[str]:
         """Month folders of committed batches that no reader of the newest version needs."""
@@ -127,49 +128,63 @@ class FlightFeedStore:
 
         before = self.latest_version(before=batch_id)
         folders = self._month_folders(before)
-        new = self._latest(deliveries)
-        stored = self._latest(self._stored(self._touched(new, folders)))
-
-        self._changes(new, stored).write.mode("overwrite").parquet(self._changes_path(batch_id))
-        changes = spark.read.parquet(self._changes_path(batch_id))
-        self._write_routes(before, changes, batch_id)
+        touched = self._touched(deliveries, folders)
+        stored = self._stored(folders.pop(month) for month in touched)
 
         target = f"current/v={batch_id}"
-        merged = self._latest(stored.unionByName(new)).withColumn("month", self._month())
+        merged = self._merged(stored, deliveries).withColumn("month", self._month())
         merged.write.mode("overwrite").partitionBy("month").parquet(f"{self.root}/{target}")
         written = [n for n in storage.child_names(spark, f"{self.root}/{target}") if n.startswith("month=")]
         folders |= {n.removeprefix("month="): f"{target}/{n}" for n in written}
+
+        self._changes([f"{self.root}/{target}/{n}" for n in written]).write.mode("overwrite").parquet(self._changes_path(batch_id))
+        changes = spark.read.parquet(self._changes_path(batch_id))
+        self._write_routes(before, changes, batch_id)
         storage.write_text(spark, self._marker(batch_id), json.dumps(folders, sort_keys=True))
         return BatchResult(batch_id, changes, self._months(changes), True)
 
-    def _latest(self, deliveries: DataFrame) -> DataFrame:
-        return latest_deliveries(deliveries.select(*FLIGHT_COLUMNS), FLIGHT_COLUMNS).select(*FLIGHT_COLUMNS)
-
-    def _touched(self, new: DataFrame, folders: dict[str, str]) -> list[str]:
-        """Stored folders of the months that the batch touches.
+    def _touched(self, deliveries: DataFrame, folders: dict[str, str]) -> list[str]:
+        """Stored months that the batch touches.
 
         Those are the months of the batch's rows and the months already
-        holding one of its flights.  Finding the latter reads only two
-        columns of the stored table; the batch's ids are the small side of
-        that semi join.
+        holding one of its flights.  The latter are looked for only where the
+        former leave something open, and by flight id alone.
         """
         if not folders:
             return []
-        held = self._stored(folders.values()).select("flight_id", "fl_date").join(new, "flight_id", "left_semi")
-        months = held.select(self._month().alias("m")).union(new.select(self._month())).distinct().collect()
-        return [folders[m] for (m,) in months if m in folders]
-
-    def _changes(self, new: DataFrame, stored: DataFrame) -> DataFrame:
-        """Flights whose latest version this batch replaces (or adds)."""
-        old = stored.select(
-            "flight_id", F.col("ingested_at").alias("old_at"),
-            F.col("origin_airport_id").alias("old_src"), F.col("dest_airport_id").alias("old_dst"),
-            F.trunc("fl_date", "month").alias("old_month"),
+        own = {m for (m,) in deliveries.select(self._month()).distinct().collect()}
+        others = [folder for month, folder in folders.items() if month not in own]
+        if others:
+            held = self._stored(others).select("flight_id", "fl_date").join(deliveries.select("flight_id"), "flight_id", "left_semi")
+            own |= {m for (m,) in held.select(self._month()).distinct().collect()}
+        return [month for month in folders if month in own]
+
+    @staticmethod
+    def _merged(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """The latest version of every flight, and in ``replaced`` what it replaces.
+
+        ``replaced`` is null where the stored version stays.  Stored rows and
+        deliveries meet in one shuffle, which carries every row once.
+        """
+        at = F.col("ingested_at")
+        row = F.struct(*[c for c in FLIGHT_COLUMNS if c != "flight_id"])
+        edge = F.struct("ingested_at", F.col("origin_airport_id").alias("src"), F.col("dest_airport_id").alias("dst"), F.trunc("fl_date", "month").alias("month"))
+        none = F.lit(None).cast("struct<ingested_at: timestamp, src: bigint, dst: bigint, month: date>")
+        rows = stored.select("flight_id", at, row.alias("row"), edge.alias("old")).union(
+            deliveries.select("flight_id", at, row.alias("row"), none.alias("old"))
         )
-        joined = new.join(old, "flight_id", "left")
-        newer = F.col("old_at").isNull() | (F.col("ingested_at") > F.col("old_at"))
-        return joined.where(newer).select(
-            "flight_id", "old_src", "old_dst", "old_month",
+        latest = rows.groupBy("flight_id").agg(F.max_by("row", "ingested_at").alias("row"), F.first("old", ignorenulls=True).alias("old"))
+        newer = F.col("old").isNull() | (F.col("row.ingested_at") > F.col("old.ingested_at"))
+        replaced = F.when(newer, F.struct("old.src", "old.dst", "old.month")).alias("replaced")
+        return latest.select("flight_id", "row.*", replaced).select(*FLIGHT_COLUMNS, "replaced")
+
+    def _changes(self, folders: list[str]) -> DataFrame:
+        """Flights whose latest version a batch replaced (or added), from the month folders it wrote."""
+        if not folders:
+            return self.spark.createDataFrame([], CHANGES_SCHEMA)
+        schema = T.StructType([*FLIGHTS_SCHEMA.fields, T.StructField("replaced", T.StructType.fromDDL("src bigint, dst bigint, month date"))])
+        return self.spark.read.schema(schema).parquet(*folders).where("replaced IS NOT NULL").select(
+            "flight_id", F.col("replaced.src").alias("old_src"), F.col("replaced.dst").alias("old_dst"), F.col("replaced.month").alias("old_month"),
             F.col("origin_airport_id").alias("new_src"), F.col("dest_airport_id").alias("new_dst"),
             F.trunc("fl_date", "month").alias("new_month"),
         )

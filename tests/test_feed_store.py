@@ -143,3 +143,22 @@ def test_ingest_skips_loaded_files_and_half_written_batches(spark, scratch_dir):
     assert got == [("2030-01/a.csv", 1, 10, 20), ("2030-01/b.csv", 1, 30, 40)]
     loaded = sorted(r["file"] for r in ingest.loaded_files().collect())
     assert loaded == ["2030-01/a.csv", "2030-01/b.csv"]
+
+
+def test_current_flights_are_read_without_a_shuffle_even_if_a_month_lost_its_last(spark, scratch_dir):
+    store = FlightFeedStore(spark, os.path.join(scratch_dir, "store"))
+    store.apply(_batch(spark, [_row(7, D1, 10, 20, T1), _row(8, D2, 10, 20, T1)]), 0)
+    store.apply(_batch(spark, [_row(7, D2, 10, 30, T2)]), 1)
+    current = store.current()
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["flight_id"], r["fl_date"]) for r in current.collect()) == [(7, D2), (8, D2)]
+    assert store.replaced_folders() == [f"{store.root}/current/v=0/month=2030-01", f"{store.root}/current/v=0/month=2030-02"]
+
+
+def test_a_batch_shuffles_its_flights_once(spark, scratch_dir):
+    store = FlightFeedStore(spark, os.path.join(scratch_dir, "store"))
+    stored, new = _batch(spark, [_row(1, D1, 10, 20, T1)]), _batch(spark, [_row(1, D1, 10, 30, T2), _row(2, D1, 10, 20, T2)])
+    merged = store._merged(stored, new)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {r["flight_id"]: (r["dest_airport_id"], r["replaced"]["dst"]) for r in merged.collect()}
+    assert got == {1: (30, 20), 2: (20, None)}
