@@ -88,7 +88,8 @@ def dead_end_publisher(store: FlightFeedStore, out: str) -> Callable[[BatchResul
     """After each batch, write the current dead ends to ``out/batch=N``."""
 
     def publish(result: BatchResult) -> None:
-        routes = store.routes(result.batch_id)
+        # flights per month and route will do: they are summed by destination anyway
+        routes = store.month_routes(result.batch_id)
         dead_ends_of(routes).write.mode("overwrite").parquet(f"{out}/batch={result.batch_id}")
 
     return publish
