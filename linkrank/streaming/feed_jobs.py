@@ -24,6 +24,7 @@ from linkrank.operators import graph
 from linkrank.plans.pagerank import pagerank
 from linkrank.streaming.feed_store import BatchResult, FlightFeedStore
 from linkrank.streaming.schemas import FLIGHTS_SCHEMA
+from linkrank.workspace import checkpoint_dir
 
 
 def delivery_stream(spark: SparkSession, path: str, files_per_batch: int = 8) -> DataFrame:
@@ -80,7 +81,8 @@ def dead_ends_of(routes: DataFrame) -> DataFrame:
 
 def ranks_of(routes: DataFrame, steps: int = 10) -> DataFrame:
     """Ten taxed steps over route counts."""
-    links = graph.transitions_from_routes(routes, count="flights")
+    checkpoint_dir(routes.sparkSession)
+    links = graph.transitions_from_routes(routes, count="flights").checkpoint(eager=True)
     return pagerank(links=links, max_iter=steps, tol=None, trace=False).ranks
 
 
