@@ -114,13 +114,14 @@ def monthly_rank_refresher(store: FlightFeedStore, out: str, steps: int = 10) ->
     overwrite); a month whose graph became empty loses its partition rows.
     """
     spark = store.spark
+    checkpoint_dir(spark)
 
     def publish(result: BatchResult) -> None:
         if not result.months:
             return
         month_routes = store.month_routes(result.batch_id).where(F.col("month").isin(result.months))
-        links = graph.transitions_from_routes(month_routes, ["month"], count="flights")
-        if links.limit(1).count() == 0:
+        links = graph.transitions_from_routes(month_routes, ["month"], count="flights").checkpoint(eager=True)
+        if links.isEmpty():
             ranks = spark.createDataFrame([], "month date, id bigint, rank double")
         else:
             ranks = pagerank(links=links, keys=["month"], max_iter=steps, tol=None, trace=False).ranks
