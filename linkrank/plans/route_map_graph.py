@@ -109,7 +109,7 @@ def route_map_ranks_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_map_pruned_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route map, forty taxed steps over what survives pruning."""
     kept = _pruned(_routes(spark, data_dir))
-    links = graph.transitions_from_routes(kept, KEY)
+    links = graph.transitions_from_routes(kept, KEY).checkpoint(eager=True)
     return pagerank(links=links, keys=KEY, max_iter=40, tol=None, trace=False).ranks
 
 
