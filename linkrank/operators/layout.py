@@ -99,12 +99,16 @@ def split_hubs(links: DataFrame, n: int, keys=()) -> DataFrame | None:
 
 
 def place_by_source(links: DataFrame, n: int, hubs: DataFrame | None, keys=()) -> DataFrame:
-    """Links in ``n`` partitions by source; those of a hub by ``piece`` too, dealt by destination."""
+    """Links in ``n`` partitions by source; those of a hub by ``piece`` too, dealt by destination.
+
+    Each partition is in the order of these columns.  Kept in memory, the links are
+    then merged with ranks again and again without being sorted again.
+    """
     if hubs is None:
-        return links.repartition(n, *keys, "src")
+        return links.repartition(n, *keys, "src").sortWithinPartitions(*keys, "src")
     piece = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("pieces")), F.lit(0)).cast("int")
     pieces = links.join(hubs, [*keys, "src"], "left").withColumn("piece", piece).drop("pieces")
-    return pieces.repartition(n, *keys, "src", "piece")
+    return pieces.repartition(n, *keys, "src", "piece").sortWithinPartitions(*keys, "src", "piece")
 
 
 def _block(key: str, side: int):

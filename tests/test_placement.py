@@ -79,3 +79,16 @@ def test_each_part_of_the_grid_needs_one_slice_of_the_ranks(spark):
     assert sum(0 in ids for ids in of_links.values()) == 3
     assert all(ids <= of_ranks[part] for part, ids in of_links.items())
     assert all(len(ids) < ranks.count() / 2 for ids in of_ranks.values())
+
+
+def test_links_kept_in_place_are_not_sorted_again_to_meet_the_ranks(spark):
+    links = spark.range(100).selectExpr("id % 7 AS src", "id AS dst", "1.0D AS p")
+    hubs = spark.createDataFrame([(3, 2)], "src bigint, pieces int")
+    ranks = spark.range(7).selectExpr("id AS src", "cast(id % 2 AS int) AS piece", "1.0D AS rank")
+    for laid, on in ((layout.place_by_source(links, 8, None), ["src"]), (layout.place_by_source(links, 8, hubs), ["piece", "src"])):
+        laid = laid.persist()
+        laid.count()
+        plan = laid.join(ranks.hint("merge"), on)._jdf.queryExecution().executedPlan().toString()
+        laid.unpersist()
+        above_links = plan.split("SortMergeJoin", 1)[1].split("InMemoryTableScan", 1)[0]
+        assert "Sort [" not in above_links and "Exchange" not in above_links
