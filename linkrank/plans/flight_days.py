@@ -9,12 +9,14 @@ from linkrank.operators.closures import cut_off
 from linkrank.plans.pagerank import CHECKPOINT_EVERY
 from linkrank.sources.flights import flight_edges
 from linkrank.sources.tables import read_table
-from linkrank.workspace import checkpoint_dir
+from linkrank.workspace import checkpoint_dir, partitions_for
 
 WINDOW_DAYS = 30
 #: Days whose graphs share a number; one more must fit into 63 bits.
 BLOCK = 62
 WEEK = 168 * 3600 * 1_000_000
+#: Weeks of a place's flights that one task holds together.
+BLOCK_WEEKS = 8
 
 
 def stranded_spells(edges: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
@@ -53,6 +55,44 @@ def stranded_spells(edges: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     return spells.drop("run")
 
 
+def _block_of(at: Column) -> Column:
+    return F.floor(at / (BLOCK_WEEKS * WEEK))
+
+
+def _place(rows: DataFrame, parts: int) -> DataFrame:
+    """Rows ``(id, block, ...)`` with those of one place and ``BLOCK_WEEKS`` weeks in one partition."""
+    return rows.repartition(parts, "id", "block")
+
+
+def _week_before(asked: DataFrame, given: DataFrame, parts: int) -> DataFrame:
+    """``asked`` with ``sum``: what ``given`` holds for the same id in the week up to each ``at``, without ``at`` itself.
+
+    ``asked`` holds ``(id, block, at, ...)`` and lies as ``_place`` puts it; only
+    ``given`` ``(id, at, amount)`` is moved there, once, and a second time if its
+    week reaches into the next block.  ``sum`` is null where nothing is found.
+
+    An amount counts until the end of its calendar week for all later times, and in
+    the next one for all times up to its own a week later: two running sums, from
+    the start and from the end of a week.
+    """
+    week = F.floor(F.col("at") / WEEK)
+    sent = given.select("id", F.explode(F.array_distinct(F.array(_block_of(F.col("at")), _block_of(F.col("at") + WEEK)))).alias("block"), "at", "amount")
+    first = F.col("block") * BLOCK_WEEKS
+    weeks = F.sequence(F.greatest(week, first), F.least(week + 1, first + BLOCK_WEEKS - 1))
+    counted = _place(sent, parts).select("*", F.explode(weeks).alias("week"))
+    old = F.col("week") > week
+    counted = counted.select(
+        "id", "block", "week", (F.col("at") + F.when(old, WEEK).otherwise(0)).alias("at"),
+        F.when(~old, F.col("amount")).alias("new"), F.when(old, F.col("amount")).alias("old"),
+    )
+    rows = asked.select("*", week.alias("week"), F.lit(True).alias("asked")).unionByName(counted, allowMissingColumns=True)
+    within = Window.partitionBy("id", "block", "week")
+    new_sum = F.sum("new").over(within.orderBy("at").rangeBetween(Window.unboundedPreceding, -1))
+    old_sum = F.sum("old").over(within.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = rows.select("*", new_sum.alias("new_sum"), old_sum.alias("old_sum")).where("asked")
+    return summed.select(*asked.columns, F.expr("coalesce(new_sum + old_sum, new_sum, old_sum)").alias("sum"))
+
+
 def timetable_ranks(flights: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
     """Rank vertices by journeys that the timetable allows: ``(id, rank, flights)``.
 
@@ -62,51 +102,34 @@ def timetable_ranks(flights: DataFrame, steps: int = 10, damping: float = 0.85)
     that follow it; a vertex has the ranks of the flights into it after the last
     step.
 
-    No pair of flights is formed.  Flights that leave one place at one time rank
-    alike and are one row, and what a week of arrivals passes on is two running
-    sums: of the calendar week of the departure up to it, and of the week before
-    from the same time on.  The sums run within one place and week, so a hub is
-    cut over as many tasks as there are weeks.
+    No pair of flights is formed.  The flights out of a place stay where they are
+    for the whole run, some weeks of them together, and a step moves only what each
+    flight passes on, once, to its destination.  A hub is cut over as many tasks as
+    it has such blocks of weeks.
     """
-    checkpoint_dir(flights.sparkSession)
-    at = F.unix_micros("at")
-    legs = flights.select("src", "dst", at.alias("at")).groupBy("src", "dst", "at").agg(F.count("*").alias("n")).checkpoint(eager=True)
-    total = legs.agg(F.sum("n")).first()[0] or 1
-    leaving = legs.groupBy(F.col("src").alias("id"), "at").agg(F.sum("n").cast("double").alias("amount")).checkpoint(eager=True)
-    arriving = legs.select(F.col("dst").alias("id"), "at").distinct().checkpoint(eager=True)
-
-    def sums(amounts: DataFrame, asked: DataFrame, ahead: bool) -> DataFrame:
-        """For each asked (id, at), the amounts of the week after it (``ahead``) or before it, without its own time."""
-        week = F.floor(F.col("at") / WEEK)
-        given = amounts.select("id", "at", week.alias("week"), "amount", F.lit(None).cast("bigint").alias("of"))
-        side = 1 if ahead else -1
-
-        def ask(shift: int) -> DataFrame:
-            moved = asked.select("id", (F.col("at") + shift).alias("at"), F.col("at").alias("of"))
-            return moved.select("id", "at", week.alias("week"), F.lit(0.0).alias("amount"), "of")
-
-        def running(rows: DataFrame, order: Column, *within: int) -> DataFrame:
-            frame = Window.partitionBy("id", "week").orderBy(order).rangeBetween(*within)
-            return rows.withColumn("sum", F.sum("amount").over(frame)).where("of IS NOT NULL").select("id", F.col("of").alias("at"), "sum")
-
-        here, there = F.col("at") * -side, F.col("at") * side
-        same_week = running(given.union(ask(0)), here, Window.unboundedPreceding, -1)
-        next_week = running(given.union(ask(side * WEEK)), there, Window.unboundedPreceding, 0)
-        return same_week.union(next_week).groupBy("id", "at").agg(F.coalesce(F.sum("sum"), F.lit(0.0)).alias("sum"))
-
-    followers = sums(leaving, arriving, ahead=True).withColumnRenamed("sum", "followers")
-    routes = legs.join(followers.withColumnRenamed("id", "dst"), ["dst", "at"]).checkpoint(eager=True)
-    departures = leaving.select("id", "at")
-    ranks = departures.withColumn("rank", F.lit(1.0 / total))
-    for step in range(1, steps + 1):
-        passed = routes.where("followers > 0").join(ranks.withColumnRenamed("id", "src"), ["src", "at"])
-        amounts = passed.groupBy(F.col("dst").alias("id"), "at").agg(F.sum(F.col("rank") * F.col("n") / F.col("followers")).alias("amount"))
-        inbound = sums(amounts, departures, ahead=False).where("sum > 0")
-        ranks = inbound.select("id", "at", ((1 - damping) / total + damping * F.col("sum")).alias("rank"))
-        if step % CHECKPOINT_EVERY == 0 or step == steps:
-            ranks = ranks.checkpoint(eager=True)
-    ranked = legs.join(ranks.withColumnRenamed("id", "src"), ["src", "at"])
-    return ranked.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("n")).alias("rank"), F.sum("n").alias("flights"))
+    spark = flights.sparkSession
+    checkpoint_dir(spark)
+    flown = flights.select("src", "dst", F.unix_micros("at").alias("at")).persist()
+    total = flown.count()
+    with partitions_for(spark, total) as parts:
+        # Who follows a flight is asked with the time reversed: what left in the week "before".
+        back = F.col("at") * -1
+        landed = _place(flown.select(F.col("dst").alias("id"), _block_of(back).alias("block"), back.alias("at"), "src"), parts)
+        followed = _week_before(landed, flown.select(F.col("src").alias("id"), back.alias("at"), F.lit(1).alias("amount")), parts)
+        legs = followed.select(F.col("src").alias("id"), _block_of(back).alias("block"), back.alias("at"), F.col("id").alias("dst"), F.col("sum").alias("followers"))
+        legs = _place(legs, parts).persist()
+        legs.count()
+        flown.unpersist()
+        # Ranks are kept as multiples of 1 / total.
+        ranked = legs.withColumn("rank", F.lit(1.0))
+        for step in range(1, steps + 1):
+            passed = ranked.where("followers > 0").select(F.col("dst").alias("id"), "at", (F.col("rank") / F.col("followers")).alias("amount"))
+            if step % CHECKPOINT_EVERY == 0 and step < steps:
+                passed = passed.checkpoint(eager=True)
+            ranked = _week_before(legs, passed, parts).where("sum IS NOT NULL").withColumn("rank", 1 - damping + damping * F.col("sum"))
+        ranks = ranked.groupBy(F.col("dst").alias("id")).agg((F.sum("rank") / total).alias("rank"), F.count("*").alias("flights")).checkpoint(eager=True)
+        legs.unpersist()
+    return ranks
 
 
 def stranded_airport_spells(spark: SparkSession, data_dir: str) -> DataFrame:

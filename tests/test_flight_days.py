@@ -69,6 +69,22 @@ def test_timetable_ranks_match_following_each_flight(spark):
     close({r["id"]: (r["rank"], r["flights"]) for r in got.collect()}, want)
 
 
+def test_journeys_go_on_from_one_block_of_weeks_to_the_next(spark):
+    start, n = datetime(2030, 1, 1), 30
+    chain = [(i, i + 1, start + timedelta(days=7 * i)) for i in range(n)]
+    got = timetable_ranks(spark.createDataFrame(chain, "src long, dst long, at timestamp"))
+    close({r["id"]: (r["rank"], r["flights"]) for r in got.collect()}, {i + 1: (1 / n, 1) for i in range(10, n)})
+
+
+def test_a_timetable_step_moves_only_what_flights_pass_on(spark):
+    legs = flight_days._place(spark.createDataFrame([(1, 0, 5, 2)], "id long, block long, at long, dst long"), 4)
+    passed = spark.createDataFrame([(1, 3, 0.5), (1, 4, 0.25), (1, 5, 1.0)], "id long, at long, amount double")
+    step = flight_days._week_before(legs, passed, 4)
+    # one exchange puts the flights in place, the other brings the amounts to them
+    assert step._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    assert [tuple(r) for r in step.collect()] == [(1, 0, 5, 2, 0.75)]
+
+
 def test_hub_scores_match_a_plain_loop(spark):
     rng = random.Random(6)
     edges = [(rng.randrange(20), rng.randrange(25)) for _ in range(90)]
