@@ -39,6 +39,8 @@ from linkrank import storage
 from linkrank.sources.flights import FLIGHT_COLUMNS
 from linkrank.streaming.schemas import FLIGHTS_SCHEMA
 
+#: What the store itself needs of a delivery, to merge it and to count routes.
+ROUTE_COLUMNS = ("flight_id", "fl_date", "origin_airport_id", "dest_airport_id", "ingested_at")
 CHANGES_SCHEMA = "flight_id bigint, old_src bigint, old_dst bigint, old_month date, new_src bigint, new_dst bigint, new_month date"
 
 
@@ -51,11 +53,20 @@ class BatchResult:
 
 
 class FlightFeedStore:
-    """Current flights and route counts, maintained from delivery batches."""
+    """Current flights and route counts, maintained from delivery batches.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``columns`` are those that the store keeps of each flight, besides
+    ``ROUTE_COLUMNS``.  A job that only wants routes passes none, and every merge
+    then moves and writes a fraction of the data.  Open a stored folder with the
+    columns that it was made with.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, columns: Iterable[str] = FLIGHT_COLUMNS):
         self.spark = spark
         self.root = root.rstrip("/")
+        kept = {*ROUTE_COLUMNS, *columns}
+        self.columns = [c for c in FLIGHT_COLUMNS if c in kept]
+        self.schema = T.StructType([FLIGHTS_SCHEMA[c] for c in self.columns])
 
     # ------------------------------------------------------------------ paths
     def _changes_path(self, n: int) -> str:
@@ -84,11 +95,11 @@ class FlightFeedStore:
     def _stored(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.root}/{f}" for f in sorted(folders)]
         if not paths:
-            return self.spark.createDataFrame([], FLIGHTS_SCHEMA)
-        return self.spark.read.schema(FLIGHTS_SCHEMA).parquet(*paths)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def current(self) -> DataFrame:
-        """One row per flight: its latest delivery, all columns."""
+        """One row per flight: its latest delivery, with the columns kept."""
         return self._stored(self._month_folders(self.latest_version()).values())
 
     def replaced_folders(self) -> list[str]:
@@ -159,15 +170,14 @@ class FlightFeedStore:
             own |= {m for (m,) in held.select(self._month()).distinct().collect()}
         return [month for month in folders if month in own]
 
-    @staticmethod
-    def _merged(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    def _merged(self, stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         """The latest version of every flight, and in ``replaced`` what it replaces.
 
         ``replaced`` is null where the stored version stays.  Stored rows and
         deliveries meet in one shuffle, which carries every row once.
         """
         at = F.col("ingested_at")
-        row = F.struct(*[c for c in FLIGHT_COLUMNS if c != "flight_id"])
+        row = F.struct(*[c for c in self.columns if c != "flight_id"])
         edge = F.struct("ingested_at", F.col("origin_airport_id").alias("src"), F.col("dest_airport_id").alias("dst"), F.trunc("fl_date", "month").alias("month"))
         none = F.lit(None).cast("struct<ingested_at: timestamp, src: bigint, dst: bigint, month: date>")
         rows = stored.select("flight_id", at, row.alias("row"), edge.alias("old")).union(
@@ -176,13 +186,13 @@ class FlightFeedStore:
         latest = rows.groupBy("flight_id").agg(F.max_by("row", "ingested_at").alias("row"), F.first("old", ignorenulls=True).alias("old"))
         newer = F.col("old").isNull() | (F.col("row.ingested_at") > F.col("old.ingested_at"))
         replaced = F.when(newer, F.struct("old.src", "old.dst", "old.month")).alias("replaced")
-        return latest.select("flight_id", "row.*", replaced).select(*FLIGHT_COLUMNS, "replaced")
+        return latest.select("flight_id", "row.*", replaced).select(*self.columns, "replaced")
 
     def _changes(self, folders: list[str]) -> DataFrame:
         """Flights whose latest version a batch replaced (or added), from the month folders it wrote."""
         if not folders:
             return self.spark.createDataFrame([], CHANGES_SCHEMA)
-        schema = T.StructType([*FLIGHTS_SCHEMA.fields, T.StructField("replaced", T.StructType.fromDDL("src bigint, dst bigint, month date"))])
+        schema = T.StructType([*self.schema.fields, T.StructField("replaced", T.StructType.fromDDL("src bigint, dst bigint, month date"))])
         return self.spark.read.schema(schema).parquet(*folders).where("replaced IS NOT NULL").select(
             "flight_id", F.col("replaced.src").alias("old_src"), F.col("replaced.dst").alias("old_dst"), F.col("replaced.month").alias("old_month"),
             F.col("origin_airport_id").alias("new_src"), F.col("dest_airport_id").alias("new_dst"),

@@ -30,7 +30,7 @@ class MonthWindowCounter:
         self.spark = spark
         self.root = root.rstrip("/")
         self.grace_s = grace_days * SECONDS_PER_DAY
-        self.accepted = FlightFeedStore(spark, f"{self.root}/accepted")
+        self.accepted = FlightFeedStore(spark, f"{self.root}/accepted", columns=())
 
     def _deadline(self):
         return month_close_seconds("fl_date") + F.lit(self.grace_s)

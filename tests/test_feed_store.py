@@ -11,7 +11,8 @@ import os
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from linkrank.streaming.feed_store import FlightFeedStore
+from linkrank.streaming import feed_jobs
+from linkrank.streaming.feed_store import ROUTE_COLUMNS, FlightFeedStore
 from linkrank.streaming.month_window import MonthWindowCounter
 from linkrank.streaming.schemas import FLIGHTS_SCHEMA
 
@@ -162,3 +163,14 @@ def test_a_batch_shuffles_its_flights_once(spark, scratch_dir):
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     got = {r["flight_id"]: (r["dest_airport_id"], r["replaced"]["dst"]) for r in merged.collect()}
     assert got == {1: (30, 20), 2: (20, None)}
+
+
+def test_a_store_of_routes_moves_and_keeps_no_other_columns(spark, scratch_dir):
+    store = FlightFeedStore(spark, os.path.join(scratch_dir, "store"), columns=())
+    landing = os.path.join(scratch_dir, "landing")
+    for rows in ([_row(1, D1, 10, 20, T1), _row(2, D1, 10, 20, T1)], [_row(1, D2, 10, 30, T2)]):
+        _batch(spark, rows).write.mode("append").parquet(landing)
+        feed_jobs.run_feed(feed_jobs.delivery_stream(spark, landing), store, os.path.join(scratch_dir, "checkpoint"))
+    assert _routes(store) == {(10, 20): 1, (10, 30): 1}
+    stored = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in store.current().inputFiles()})
+    assert set(stored.columns) == {*ROUTE_COLUMNS, "replaced"}
