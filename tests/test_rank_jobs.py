@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 
+from linkrank import workspace
+from linkrank.operators import graph
 from linkrank.plans import flight_graph
 from linkrank.streaming.file_ingest import EdgeIngest
 from tests.sql_compare import duckdb_rows
@@ -41,3 +44,21 @@ def test_a_file_over_two_batches_loses_no_line(spark, scratch_dir):
     ingest.apply(table(rows[2:]), 1)
     ingest.apply(table(rows), 2)
     assert sorted((r["line_no"], r["src"]) for r in ingest.edges().collect()) == [(i, i) for i in range(1, 5)]
+
+
+def test_monthly_links_are_made_in_more_tasks_for_more_flights(spark, sf001, monkeypatch):
+    plans = []
+    transitions = graph.transitions
+
+    def noted(*args):
+        links = transitions(*args)
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return links
+
+    monkeypatch.setattr(graph, "transitions", noted)
+    monkeypatch.setattr(workspace, "ROWS_A_TASK", 500)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    flight_graph.rank_shift_month_over_month(spark, sf001)
+    rows = spark.read.parquet(f"{sf001}/flights.parquet").count()
+    assert re.search(rf"hashpartitioning\(flight_id#\d+L, {-(-rows // 500)}\)", plans[0])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
