@@ -30,6 +30,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +49,16 @@ CHANGES_SCHEMA = "flight_id bigint, old_src bigint, old_dst bigint, old_month da
 class BatchResult:
     batch_id: int
     changes: DataFrame
-    months: list
     applied: bool
 
+    @cached_property
+    def months(self) -> list:
+        """Months that a changed flight left or joined.  Finding them reads the changes, so only jobs that ask pay for it."""
+        months = self.changes.select(F.col("old_month").alias("m")).union(self.changes.select(F.col("new_month"))).where(
+            F.col("m").isNotNull()
+        ).distinct()
+        return sorted(r[0] for r in months.collect())
+
 
 class FlightFeedStore:
     """Current flights and route counts, maintained from delivery batches.
@@ -135,7 +143,7 @@ class FlightFeedStore:
         spark = self.spark
         if self.committed(batch_id):
             changes = spark.read.parquet(self._changes_path(batch_id))
-            return BatchResult(batch_id, changes, self._months(changes), False)
+            return BatchResult(batch_id, changes, False)
 
         before = self.latest_version(before=batch_id)
         folders = self._month_folders(before)
@@ -152,7 +160,7 @@ class FlightFeedStore:
         changes = spark.read.parquet(self._changes_path(batch_id))
         self._write_routes(before, changes, batch_id)
         storage.write_text(spark, self._marker(batch_id), json.dumps(folders, sort_keys=True))
-        return BatchResult(batch_id, changes, self._months(changes), True)
+        return BatchResult(batch_id, changes, True)
 
     def _touched(self, deliveries: DataFrame, folders: dict[str, str]) -> list[str]:
         """Stored months that the batch touches.
@@ -216,10 +224,3 @@ class FlightFeedStore:
             F.col("flights") > 0
         )
         snapshot.write.mode("overwrite").parquet(self._routes_path(batch_id))
-
-    @staticmethod
-    def _months(changes: DataFrame) -> list:
-        months = changes.select(F.col("old_month").alias("m")).union(changes.select(F.col("new_month"))).where(
-            F.col("m").isNotNull()
-        ).distinct()
-        return sorted(r[0] for r in months.collect())

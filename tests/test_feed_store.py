@@ -174,3 +174,19 @@ def test_a_store_of_routes_moves_and_keeps_no_other_columns(spark, scratch_dir):
     assert _routes(store) == {(10, 20): 1, (10, 30): 1}
     stored = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in store.current().inputFiles()})
     assert set(stored.columns) == {*ROUTE_COLUMNS, "replaced"}
+
+
+def test_changed_months_are_looked_up_only_when_asked_for(spark, scratch_dir, monkeypatch):
+    frame, collected = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: collected.append(df.columns) or collect(df))
+    store = FlightFeedStore(spark, os.path.join(scratch_dir, "store"))
+    undated = (8, None, *_row(8, D1, 10, 20, T1)[2:])
+    first = store.apply(_batch(spark, [_row(7, D1, 10, 20, T1), undated]), 0)
+    assert collected == []
+    second = store.apply(_batch(spark, [_row(7, D2, 10, 20, T2), _row(7, D2, 10, 20, T2)]), 1)
+    collected.clear()
+    assert first.months == [D1.replace(day=1)] and second.months == second.months == [D1.replace(day=1), D2]
+    assert len(collected) == 2
+    assert store.apply(_batch(spark, []), 1).months == second.months
+    assert store.apply(_batch(spark, []), 2).months == []
