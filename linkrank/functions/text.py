csv_folder_links_by_month: take a file's month from its path without a pattern

Symptom: Loading a folder of CSV files spent most of its CPU time on finding each line's month folder, and did so twice a line: once to filter and once to group.
Evidence: The pattern for the last folder of a path was tried from every letter, so its cost grew with the square of the path's length. Over 1.2 million lines, the two stages that evaluate it took 59 task seconds; the next one took 8.
Fix: The path is split at its slashes and the last folder is taken. The result is the same for paths without a folder, with empty parts and for null.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 907 -> 412 s, shuffle 1.10 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.08 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4664 -> 1595 s, shuffle 6.22 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 36.58 -> 36.28 GB, longest task 188 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 874 -> 414 s, shuffle 1.10 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.08 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -33,7 +33,7 @@ def int32_or_null(col: Column | str) -> Column:
 def month_folder(path: Column | str) -> Column:
     """The name of the folder holding a file: ``2030-12`` for ``.../2030-12/chunk-001.csv``."""
     c = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(c, r"([^/]+)/[^/]*$", 1)
+    return F.split_part(c, F.lit("/"), F.lit(-2))
 
 
 def clean_code(col: Column | str) -> Column:

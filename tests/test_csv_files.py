@@ -77,3 +77,11 @@ def test_no_line_is_lost_or_doubled(spark, scratch_dir, cut):
     assert all(r["out_degree"] == out[r["month"], r["src"]] for r in links)
     reasons = Counter(r["reason"] for r in spark.read.parquet(f"{scratch_dir}/run/quarantine").collect())
     assert reasons == {"bad_src": 2, "short": 1}
+
+
+def test_month_is_the_folder_of_the_file(spark):
+    files = ["/data/2030-01/a.csv", "2030-02/b.csv", "2030-03/", "c.csv", "/d.csv", "2030-04//e.csv", "", None]
+    months = ff.with_month(spark.createDataFrame([(f,) for f in files], "file string"))
+    assert [r["month"] for r in months.collect()] == ["2030-01", "2030-02", "2030-03", "", "", "", "", None]
+    # a pattern for the end of a path is tried from each of its letters
+    assert "regexp" not in months._jdf.queryExecution().optimizedPlan().toString()
