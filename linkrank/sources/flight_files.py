csv_folder_links_by_month: find the first lines of the files once

Symptom: The invalid lines and the links each searched all loaded lines for the files' first ones, and all lines were shuffled to leave those out.
Evidence: Over 1.2 million lines in 12 files, this read 1.2 million rows a second time, and the shuffle carried 1.1 million lines to drop 12 of them.
Fix: The first lines, one a file, are written as a table of their own. Its size is known when a plan is made, so a small one is joined where the lines are; one above the broadcast limit is still joined by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 907 -> 412 s, shuffle 1.10 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.08 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4664 -> 1595 s, shuffle 6.22 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 36.58 -> 36.28 GB, longest task 188 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 874 -> 414 s, shuffle 1.10 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.08 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -137,8 +137,10 @@ def stage_text_files(spark: SparkSession, folder: str, path: str) -> DataFrame:
     is kept only where there is a reason.  A file may be cut anywhere for
     reading, and its lines may end at LF, CR LF or CR.  ``line_no`` rises within
     a file but has gaps.  The first line goes by position, whatever it holds: it
-    is the lowest of the lines read from the part that starts the file.  Blank
-    lines go after that, so a blank first line takes no other with it.
+    is the lowest of the lines read from the part that starts the file.  Those
+    lines, one a file, are written beside the table: every read of the result
+    leaves them out, and joining so few stored rows need not shuffle the others.
+    Blank lines go after that, so a blank first line takes no other with it.
     """
     text = spark.read.option("recursiveFileLookup", True).text(folder)
     lines = text.select(
@@ -151,6 +153,8 @@ def stage_text_files(spark: SparkSession, folder: str, path: str) -> DataFrame:
     read.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).write.parquet(path)
     staged = spark.read.parquet(path)
     first = staged.where("in_first_part").groupBy("file").agg(F.min("line_no").alias("line_no"))
+    first.write.parquet(f"{path}-first")
+    first = spark.read.parquet(f"{path}-first")
     kept = staged.join(first, ["file", "line_no"], "left_anti").where("NOT coalesce(blank, false)")
     return kept.select("file", "line_no", "line", "src", "dst", "reason")
 

@@ -79,6 +79,18 @@ def test_no_line_is_lost_or_doubled(spark, scratch_dir, cut):
     assert reasons == {"bad_src": 2, "short": 1}
 
 
+def test_lines_are_kept_in_place_while_first_lines_are_dropped(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/in/2030-01")
+    for name, text in {"a": "first\nd,c,1,2,3\n\nd,c\n", "b": "d,c,1,2,3", "c": "\nd,c,1,4,5\n"}.items():
+        with open(f"{scratch_dir}/in/2030-01/{name}.csv", "w", encoding="utf-8") as out:
+            out.write(text)
+    lines = ff.stage_text_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/lines")
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Aggregate" not in plan
+    got = sorted((r["file"][-5], r["src"], r["dst"], r["reason"]) for r in lines.fillna(0).collect())
+    assert got == [("a", 0, 0, "short"), ("a", 2, 3, None), ("c", 4, 5, None)]
+
+
 def test_month_is_the_folder_of_the_file(spark):
     files = ["/data/2030-01/a.csv", "2030-02/b.csv", "2030-03/", "c.csv", "/d.csv", "2030-04//e.csv", "", None]
     months = ff.with_month(spark.createDataFrame([(f,) for f in files], "file string"))
