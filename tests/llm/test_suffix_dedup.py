@@ -71,3 +71,34 @@ def test_repeats_across_the_pieces_of_a_long_text(spark):
     texts = [passage[500:1200], fill[0] + passage + fill[1] + passage[200:] + fill[2], "y" * 90 + passage[:1700]]
     got = sd.remove_earlier_strings(documents(spark, texts)).selectExpr("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
     assert [(*r[1:4], bytes(r[4])) for r in sorted(got, key=lambda r: r[0])] == expected(texts, sd.WIDTH)
+
+
+@pytest.fixture
+def setting(spark):
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_strings_repeated_both_within_a_chunk_and_across_chunks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")  # each task cuts its own texts into chunks
+    texts = made_up_texts(4, 40) + ["ab" * 300, "b" + "ab" * 90]
+    got = sd.remove_earlier_strings(documents(spark, texts), 12).selectExpr("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
+    assert [(*r[1:4], bytes(r[4])) for r in sorted(got, key=lambda r: r[0])] == expected(texts, 12)
+
+
+def test_a_text_is_shuffled_once_with_its_row(spark, setting):
+    def shuffled(node):
+        columns, children = node.output(), node.children()
+        own = [[columns.apply(i).name() for i in range(columns.size())]] if node.nodeName() == "Exchange" else []
+        return own + [c for i in range(children.size()) for c in shuffled(children.apply(i))]
+
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    out = sd.remove_earlier_strings(documents(spark, ["a" * 150, "b" + "a" * 150]))
+    assert shuffled(out._jdf.queryExecution().executedPlan().initialPlan()) == [["key", "row"], ["key", "spans"]]
